@@ -144,12 +144,19 @@ def fit_polarity_model(idf_rows: DataFrame, nb_rows: DataFrame | None = None) ->
 
     ``nb_rows`` defaults to ``idf_rows``; both need ``tokens`` and ``label``.
     """
-    nb_rows = idf_rows if nb_rows is None else nb_rows
+    same = nb_rows is None
+    idf_input = idf_rows.select("tokens", "label").persist()
+    nb_input = idf_input if same else nb_rows.select("tokens", "label").persist()
     tf = hashing()
-    idf_model = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(tf.transform(idf_rows.select("tokens")))
-    train = idf_model.transform(tf.transform(_binary_label(nb_rows.select("tokens", "label"))))
-    nb_model = NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
-                          labelCol="label").fit(train)
+    try:
+        idf_model = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(tf.transform(idf_input))
+        train = idf_model.transform(tf.transform(_binary_label(nb_input)))
+        nb_model = NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
+                              labelCol="label").fit(train)
+    finally:
+        idf_input.unpersist()
+        if not same:
+            nb_input.unpersist()
     return PipelineModel(stages=[tf, idf_model, nb_model])
 
 

@@ -44,3 +44,14 @@ def alert_outbox(spark: SparkSession, base: str, enabled: bool = True, out: str
     path = common.out_dir(spark, "outbox", out)
     written = write_outbox(spark, alert_message(spark, base), path, enabled)
     return written.select("kind", "topic_id", "alert_key", "message")
+
+
+# Reference SQL (DuckDB): first-seen posts by authors with more than a million followers.
+INFLUENCER_ALERTS_SQL = """
+WITH firsts AS (
+  SELECT * FROM post_feed
+  QUALIFY row_number() OVER (PARTITION BY topic_id, article_id ORDER BY seq) = 1)
+SELECT topic_id, article_id, user_id, followers_count,
+       'https://m.example.com/status/' || article_id AS article_url
+FROM firsts WHERE followers_count > 1000000
+"""

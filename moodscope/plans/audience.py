@@ -92,3 +92,97 @@ def topic_dashboard(spark: SparkSession, base: str) -> DataFrame:
     ranking = metrics.top_followers(common.users(spark, base))
     return metrics.topic_dashboard(list_topics(spark, base), comments, genders, trend, hourly, words, ranking)
 
+
+
+# Reference SQL (DuckDB, over the input tables as views) for queries plain SQL can state exactly.
+
+DEDUP_COMMENTS_SQL = """
+SELECT topic_id, comment_id, seq, article_id, created_at, user_id, user_name, total_number, like_count, text
+FROM comment_feed
+QUALIFY row_number() OVER (PARTITION BY topic_id, comment_id ORDER BY seq) = 1
+"""
+
+DEDUP_USERS_SQL = """
+SELECT topic_id, user_id, seq, screen_name, description, follow_count, followers_count, gender
+FROM profile_feed
+QUALIFY row_number() OVER (PARTITION BY topic_id, user_id ORDER BY seq) = 1
+"""
+
+DEDUP_ARTICLES_SQL = """
+SELECT topic_id, article_id, seq, user_id, attitudes_count, article_created_at, comments_count,
+       reposts_count, text, page_url, followers_count
+FROM post_feed
+QUALIFY row_number() OVER (PARTITION BY topic_id, article_id ORDER BY seq) = 1
+"""
+
+UPSERT_USERS_SQL = """
+SELECT topic_id, user_id, seq, screen_name, description, follow_count, followers_count, gender
+FROM profile_feed
+QUALIFY row_number() OVER (PARTITION BY topic_id, user_id ORDER BY seq DESC) = 1
+"""
+
+UPSERT_ARTICLES_SQL = """
+SELECT topic_id, article_id, seq, user_id, attitudes_count, article_created_at, comments_count,
+       reposts_count, text, page_url, followers_count
+FROM post_feed
+QUALIFY row_number() OVER (PARTITION BY topic_id, article_id ORDER BY seq DESC) = 1
+"""
+
+NEW_RECORDS_SQL = """
+WITH earlier AS (
+  SELECT DISTINCT topic_id, comment_id FROM comment_feed
+  WHERE ingested_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'),
+later AS (
+  SELECT * FROM comment_feed WHERE ingested_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00')
+SELECT topic_id, comment_id, seq, article_id, created_at, user_id, user_name, total_number, like_count, text
+FROM later ANTI JOIN earlier USING (topic_id, comment_id)
+QUALIFY row_number() OVER (PARTITION BY topic_id, comment_id ORDER BY seq) = 1
+"""
+
+_LATEST_USERS = """
+  SELECT topic_id, user_id, screen_name, followers_count, gender FROM profile_feed
+  QUALIFY row_number() OVER (PARTITION BY topic_id, user_id ORDER BY seq DESC) = 1"""
+
+_FIRST_COMMENTS = """
+  SELECT topic_id, comment_id, user_id FROM comment_feed
+  QUALIFY row_number() OVER (PARTITION BY topic_id, comment_id ORDER BY seq) = 1"""
+
+WITH_GENDER_SQL = f"""
+WITH users AS ({_LATEST_USERS}), comments AS ({_FIRST_COMMENTS})
+SELECT c.topic_id, c.comment_id, c.user_id, u.gender AS gender_code,
+       CASE WHEN u.gender = 'm' THEN 'male' WHEN u.gender = 'f' THEN 'female' ELSE 'other' END AS gender
+FROM comments c LEFT JOIN users u ON u.topic_id = c.topic_id AND u.user_id = c.user_id
+"""
+
+GENDER_COUNTS_SQL = f"""
+WITH g AS ({WITH_GENDER_SQL})
+SELECT topic_id, gender, count(*)::BIGINT AS n FROM g GROUP BY ALL
+"""
+
+GENDER_SHARE_SQL = f"""
+WITH c AS ({GENDER_COUNTS_SQL})
+SELECT topic_id, gender, n, 100.0 * n / sum(n) OVER (PARTITION BY topic_id) AS share FROM c
+"""
+
+TOP_FOLLOWERS_SQL = f"""
+WITH users AS ({_LATEST_USERS}),
+ranked AS (
+  SELECT topic_id, row_number() OVER (PARTITION BY topic_id ORDER BY followers_count DESC, user_id)::INTEGER AS rank,
+         user_id, screen_name, followers_count
+  FROM users WHERE followers_count IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+FOLLOWER_CHART_SQL = f"""
+WITH r AS ({TOP_FOLLOWERS_SQL})
+SELECT topic_id, list(screen_name ORDER BY rank) AS x, list(followers_count ORDER BY rank) AS y
+FROM r GROUP BY topic_id
+"""
+
+LIST_TOPICS_SQL = r"""
+SELECT topic_id,
+       regexp_replace(name, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS name,
+       list_filter(regexp_split_to_array(coalesce(words, ''), '[\s\x{3000}\x{00A0}]+'), lambda x: x <> '') AS keywords,
+       created_on
+FROM topics
+"""

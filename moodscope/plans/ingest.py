@@ -238,3 +238,11 @@ def encode_records(spark: SparkSession, base: str, out: str | None = None) -> Da
     stored = common.write_table(messages, f"{path}/messages")
     wire.publish_messages(stored, f"{path}/sink")
     return stored
+
+
+# Reference SQL (DuckDB): fetches with every topic their exact URL was registered for.
+ATTRIBUTE_RESPONSES_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url FROM api_responses),
+r AS (SELECT DISTINCT url, topic_id FROM url_topics)
+SELECT f.fetch_id, f.url, r.topic_id FROM f LEFT JOIN r USING (url)
+"""

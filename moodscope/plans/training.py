@@ -191,3 +191,29 @@ def self_training_rounds(spark: SparkSession, base: str, rounds: int = 3, out: s
                          report["n_test"], report["accuracy"], report["majority_rate"], report["published"]))
     return spark.createDataFrame(
         out_rows, "round int, version string, " + _REPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB) for word-list loading and corpus parsing.
+
+LOAD_WORD_LISTS_SQL = r"""
+SELECT DISTINCT list_name, w AS word FROM (
+  SELECT list_name, regexp_replace(word, '^[\s\x{3000}\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{1680}\x{0085}]+|[\s\x{3000}\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{1680}\x{0085}]+$', '', 'g') AS w
+  FROM word_lists)
+WHERE w <> ''
+"""
+
+MERGE_STOP_LISTS_SQL = f"""
+SELECT DISTINCT word FROM ({LOAD_WORD_LISTS_SQL}) WHERE list_name IN ('stop', 'stop_alt')
+"""
+
+PARSE_LABELED_CORPUS_SQL = r"""
+WITH parts AS (
+  SELECT line_no, line, string_split(line, chr(9)) AS f FROM corpus_lines),
+labelled AS (
+  SELECT line_no, line, f,
+         regexp_replace(f[1], '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS label_text
+  FROM parts)
+SELECT line_no, CAST(label_text AS DOUBLE) AS label, f[2] AS text
+FROM labelled
+WHERE contains(line, chr(9)) AND regexp_full_match(label_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+"""

@@ -46,11 +46,11 @@ def write_word_file(words: DataFrame, path: str) -> None:
     words.select("word").coalesce(1).write.mode("errorifexists").text(path)
 
 
-def _collect_words(df: DataFrame) -> list[str]:
+def _collect_rows(df: DataFrame) -> list[tuple]:
     rows = df.limit(MAX_LEXICON_WORDS + 1).collect()
     if len(rows) > MAX_LEXICON_WORDS:
         raise ValueError(f"word list exceeds {MAX_LEXICON_WORDS} entries; refusing to compile it")
-    return [r[0] for r in rows]
+    return [tuple(r) for r in rows]
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,10 @@ class Lexicon:
 
 def lexicon_from(word_lists: DataFrame) -> Lexicon:
     """Collect the (bounded) dictionary and stop list used by segmentation."""
-    clean = load_word_lists(word_lists).select("list_name", F.lower("word").alias("word"))
-    words = _collect_words(clean.where(F.col("list_name").isin(list(DICTIONARY_LISTS))).select("word").distinct())
-    stops = _collect_words(clean.where(F.col("list_name") == STOP_LIST).select("word").distinct())
-    return Lexicon(tuple(sorted(words)), tuple(sorted(stops)))
+    wanted = list(DICTIONARY_LISTS) + [STOP_LIST]
+    clean = load_word_lists(word_lists.where(F.col("list_name").isin(wanted)))
+    kind = F.when(F.col("list_name") == STOP_LIST, F.lit("stop")).otherwise(F.lit("word"))
+    rows = _collect_rows(clean.select(kind.alias("kind"), F.lower("word").alias("word")).distinct())
+    words = sorted({w for k, w in rows if k == "word"})
+    stops = sorted({w for k, w in rows if k == "stop"})
+    return Lexicon(tuple(words), tuple(stops))
