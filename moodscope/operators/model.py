@@ -17,6 +17,7 @@ Definitions:
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -117,17 +118,11 @@ def naive_bayes_report(weights: DataFrame, labels: DataFrame, n_rows_by_label: d
         "idf", "x0", "x1",
         F.log((F.col("x0") + 1.0) / (s0 + v)).alias("log_theta_0"),
         F.log((F.col("x1") + 1.0) / (s1 + v)).alias("log_theta_1"),
-        F.lit(float(_log((n0 + 1.0) / (n + 2.0)))).alias("log_prior_0"),
-        F.lit(float(_log((n1 + 1.0) / (n + 2.0)))).alias("log_prior_1"),
+        F.lit(math.log((n0 + 1.0) / (n + 2.0))).alias("log_prior_0"),
+        F.lit(math.log((n1 + 1.0) / (n + 2.0))).alias("log_prior_1"),
     )
 
 
-def _log(x: float) -> float:
-    import math
-
-    return math.log(x)
-
-
 def split_side(id_col="line_no", seed: int = SPLIT_SEED, test_share: float = TEST_SHARE):
     """'test' or 'train' from a hash of the row id and seed only (repeatable, partition-free)."""
     bucket = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(10_000))

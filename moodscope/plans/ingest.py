@@ -81,7 +81,7 @@ def search_candidates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
         strip_markup(F.col(f"{m}.text")).alias("text"),
         detail_url(F.col(f"{m}.id")).alias("page_url"),
         digits_to_long(F.col(f"{m}.user.followers_count")).alias("followers_count"),
-        F.struct(*rs._user_fields(f"{m}.user")).alias("author"),
+        F.struct(*rs.user_fields(f"{m}.user")).alias("author"),
         F.struct("fetched_at", "fetch_id", "card_index").alias("_order"),
     ).where(F.col("article_id").isNotNull())
     return candidates, _rejects(attributed)
@@ -114,7 +114,7 @@ def comment_candidates(spark: SparkSession, base: str) -> tuple[DataFrame, DataF
         digits_to_long(F.col("item.total_number")).alias("total_number"),
         digits_to_long(F.col("item.like_count")).alias("like_count"),
         strip_markup(F.col("item.text")).alias("text"),
-        F.struct(*rs._user_fields("item.user")).alias("author"),
+        F.struct(*rs.user_fields("item.user")).alias("author"),
         F.struct("fetched_at", "fetch_id", "item_index").alias("_order"),
     ).where(F.col("comment_id").isNotNull())
     cursor = F.col("j.data.max_id")
