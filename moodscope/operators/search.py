@@ -85,6 +85,20 @@ def search_rank(scores: DataFrame) -> DataFrame:
     return rounded.select("request_id", "article_id", "score", F.row_number().over(order).cast("int").alias("rank"))
 
 
+def page_rank(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Ranks up to the deepest requested page only.
+
+    The bound is one scalar of the request table; with it Spark plans a partial
+    ``WindowGroupLimit`` before the shuffle, so a request matching a large share
+    of the posts does not move all its matches into one task.
+    """
+    deepest = requests.agg(F.max(F.col("offset_rows") + F.col("limit_rows"))).first()[0] or 0
+    rounded = scores.withColumn("score", F.round("score", 6))
+    order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("article_id"))
+    ranked = rounded.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= int(deepest)).select("request_id", "article_id", "score", "rank")
+
+
 def search_by_likes(matches: DataFrame, posts: DataFrame) -> DataFrame:
     """Matches ordered by likes (nulls last), then post id."""
     liked = matches.join(posts.select("topic_id", "article_id", "attitudes_count"), ["topic_id", "article_id"], "left")

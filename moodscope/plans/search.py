@@ -29,7 +29,8 @@ class SearchInputs:
         return search.search_rank(search.bm25_scores(self.terms, self.index, self.lengths))
 
     def page(self) -> DataFrame:
-        return search.search_page(self.ranked(), self.requests, self.posts)
+        ranked = search.page_rank(search.bm25_scores(self.terms, self.index, self.lengths), self.requests)
+        return search.search_page(ranked, self.requests, self.posts)
 
 
 def tokenize_fine(spark: SparkSession, base: str) -> DataFrame:
@@ -82,7 +83,7 @@ def search_requests_batch(spark: SparkSession, base: str, out: str | None = None
     index = common.write_table(s.index.repartitionByRange("term"), f"{path}/index/postings", sort_by=["term"])
     lengths = common.write_table(s.lengths, f"{path}/index/doc_lengths")
     posts = common.write_table(s.posts, f"{path}/index/posts")
-    ranked = search.search_rank(search.bm25_scores(s.terms, index, lengths))
+    ranked = search.page_rank(search.bm25_scores(s.terms, index, lengths), s.requests)
     page = search.search_page(ranked, s.requests, posts)
     frags = search.highlight(page, s.terms)
     hits = frags.groupBy("request_id").agg(
