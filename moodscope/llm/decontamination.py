@@ -63,13 +63,12 @@ def _opens_item(items: DataFrame):
 
 
 def _most_agreeing(same: Column, size: Column) -> Column:
-    """The most matches in any ``size`` neighbours of a list of 0 and 1."""
-    def step(state: Column, at: Column) -> Column:
-        now = state["now"] + F.get(same, at) - F.when(at >= size, F.get(same, at - size)).otherwise(0)
-        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+    """The most matches in any ``size`` neighbours of a list of 0 and 1, whose last ones are kept as bits."""
+    def step(state: Column, x: Column) -> Column:
+        last = F.call_function("shiftleft", state["last"], F.lit(1)).bitwiseOR(x.cast("long")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), size) - 1)
+        return F.struct(last.alias("last"), F.greatest(state["most"], F.bit_count(last)).alias("most"))
 
-    zero = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(same) - 1), zero, step, lambda state: state["most"])
+    return F.aggregate(same, F.struct(F.lit(0).cast("long").alias("last"), F.lit(0).alias("most")), step, lambda state: state["most"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
