@@ -1,8 +1,8 @@
 """Session defaults and the shared work folder.
 
 Jobs that persist tables or cut lineage write below the folder the cluster
-names in ``spark.checkpoint.dir``; they never fall back to a machine-local
-temporary folder.
+names in ``spark.checkpoint.dir``, or in the warehouse if it names none; never in a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -43,15 +43,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
-    return path.rstrip("/")
+    """The folder in ``spark.checkpoint.dir``; where that is unset, one in the warehouse, which executors share too."""
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir')}/work").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
