@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import read_if_present
+
 NUM_FEATURES = 262_144
 NEUTRAL_BAND = 0.3
 PSEUDO_MARGIN = 0.3
@@ -240,9 +242,8 @@ class ModelStore:
             .write.mode("append").parquet(f"{self.root}/published")
 
     def current_version(self) -> str | None:
-        try:
-            pub = self.spark.read.parquet(f"{self.root}/published")
-        except Exception:
+        pub = read_if_present(self.spark, f"{self.root}/published")
+        if pub is None:
             return None
         row = pub.orderBy(F.desc("published_at"), F.desc("version")).select("version").first()
         return row[0] if row else None

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import alerts, dedup
-from . import audience, common, polarity
+from ..sources.tables import read_if_present
+from . import common, polarity
 
 
 def negative_alerts(spark: SparkSession, base: str, threshold: float = alerts.NEGATIVE_SHARE) -> DataFrame:
@@ -18,7 +19,7 @@ def influencer_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_message(spark: SparkSession, base: str) -> DataFrame:
     """Message bodies of every negative-share and large-account alert."""
-    negative = alerts.negative_messages(negative_alerts(spark, base), audience.list_topics(spark, base))
+    negative = alerts.negative_messages(negative_alerts(spark, base), common.table(spark, base, "topics"))
     influencer = alerts.influencer_messages(influencer_alerts(spark, base))
     return alerts.alert_messages(negative, influencer)
 
@@ -30,11 +31,7 @@ def write_outbox(spark: SparkSession, messages: DataFrame, outbox: str, enabled:
     """
     if not enabled:
         return messages.limit(0)
-    try:
-        existing = spark.read.parquet(outbox)
-    except Exception:
-        existing = None
-    fresh = alerts.unsent(messages, existing)
+    fresh = alerts.unsent(messages, read_if_present(spark, outbox))
     fresh.write.mode("append").parquet(outbox)
     return spark.read.parquet(outbox)
 

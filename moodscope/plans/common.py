@@ -21,18 +21,8 @@ def lexicon_of(spark: SparkSession, base: str) -> lexicon.Lexicon:
     return lexicon.lexicon_from(table(spark, base, "word_lists"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than task slots before per-row heavy work.
-
-    Large inputs already scan as many partitions and are left alone, so this
-    adds no shuffle at cluster scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def parsed_corpus(spark: SparkSession, base: str) -> DataFrame:
-    return corpus.parse_labeled_corpus(spread(table(spark, base, "corpus_lines")))
+    return corpus.parse_labeled_corpus(table(spark, base, "corpus_lines").repartition("line_no"))
 
 
 def filtered_corpus(spark: SparkSession, base: str) -> DataFrame:

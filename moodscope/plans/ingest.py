@@ -15,6 +15,7 @@ from ..functions.text import detail_url, digits_to_long, normalize_site_time, st
 from ..operators import dedup
 from ..sources import responses as rs
 from ..sources import wire
+from ..sources.tables import read_if_present
 from . import common
 
 POST_RECORD = ["topic_id", "article_id", "user_id", "attitudes_count", "article_created_at", "comments_count",
@@ -140,11 +141,9 @@ def _profiles_from(records: DataFrame) -> DataFrame:
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFrame:
     """Append rows whose key is not stored at ``path`` yet; return the stored table."""
-    try:
-        stored = spark.read.parquet(path)
+    stored = read_if_present(spark, path)
+    if stored is not None:
         rows = rows.join(stored.select(*keys), list(keys), "left_anti")
-    except Exception:
-        pass
     rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -212,21 +211,24 @@ def register_pending(spark: SparkSession, base: str, request_map: str) -> DataFr
 def decode_wire_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Comment messages decoded to typed rows; undecodable ones written to ``<out>/rejects``."""
     path = common.out_dir(spark, "wire_comments", out)
-    rows, rejects = wire.decode_comments(common.table(spark, base, "wire_messages"))
+    messages = common.table(spark, base, "wire_messages")
+    rows, rejects = wire.decode_comments(messages, wire.topic_key(messages))
     rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
     return rows
 
 
 def decode_wire_profiles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     path = common.out_dir(spark, "wire_profiles", out)
-    rows, rejects = wire.decode_profiles(common.table(spark, base, "wire_messages"))
+    messages = common.table(spark, base, "wire_messages")
+    rows, rejects = wire.decode_profiles(messages, wire.topic_key(messages))
     rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
     return rows
 
 
 def decode_wire_posts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     path = common.out_dir(spark, "wire_posts", out)
-    rows, rejects = wire.decode_posts(common.table(spark, base, "wire_messages"))
+    messages = common.table(spark, base, "wire_messages")
+    rows, rejects = wire.decode_posts(messages, wire.topic_key(messages))
     rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
     return rows
 
@@ -234,7 +236,8 @@ def decode_wire_posts(spark: SparkSession, base: str, out: str | None = None) ->
 def encode_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Deduplicated comments as wire messages, also published to a keyed text sink."""
     path = common.out_dir(spark, "wire_out", out)
-    messages = wire.encode_comments(dedup.dedup_comments(common.table(spark, base, "comment_feed")))
+    messages = wire.encode_comments(dedup.dedup_comments(common.table(spark, base, "comment_feed")),
+                                    wire.topic_key(common.table(spark, base, "wire_messages")))
     stored = common.write_table(messages, f"{path}/messages")
     wire.publish_messages(stored, f"{path}/sink")
     return stored

@@ -1,8 +1,7 @@
 """Word lists for segmentation: dictionary, user words and stop lists.
 
-The lists are a fixed-size dimension (a few thousand entries), not facts. The
-segmenter compiles them into its pattern on the driver, so collecting them is
-guarded by an explicit size limit instead of assuming they stay small.
+The lists are a fixed dimension (a few thousand entries) that does not grow
+with the feeds. The segmenter compiles them into its pattern on the driver.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ DICTIONARY_LISTS = ("main", "extra")
 STOP_LIST = "stop"
 MERGED_STOP_LISTS = ("stop", "stop_alt")
 
-# Largest word list the driver will compile into a segmentation pattern.
-MAX_LEXICON_WORDS = 500_000
-
 
 def load_word_lists(word_lists: DataFrame) -> DataFrame:
     """One row per distinct (list_name, word): trimmed, empty entries dropped, case kept."""
@@ -46,13 +42,6 @@ def write_word_file(words: DataFrame, path: str) -> None:
     words.select("word").coalesce(1).write.mode("errorifexists").text(path)
 
 
-def _collect_rows(df: DataFrame) -> list[tuple]:
-    rows = df.limit(MAX_LEXICON_WORDS + 1).collect()
-    if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"word list exceeds {MAX_LEXICON_WORDS} entries; refusing to compile it")
-    return [tuple(r) for r in rows]
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Lower-cased dictionary words and stop words, ready for the segmenter."""
@@ -62,11 +51,11 @@ class Lexicon:
 
 
 def lexicon_from(word_lists: DataFrame) -> Lexicon:
-    """Collect the (bounded) dictionary and stop list used by segmentation."""
+    """Collect the dictionary and stop list used by segmentation."""
     wanted = list(DICTIONARY_LISTS) + [STOP_LIST]
     clean = load_word_lists(word_lists.where(F.col("list_name").isin(wanted)))
     kind = F.when(F.col("list_name") == STOP_LIST, F.lit("stop")).otherwise(F.lit("word"))
-    rows = _collect_rows(clean.select(kind.alias("kind"), F.lower("word").alias("word")).distinct())
+    rows = clean.select(kind.alias("kind"), F.lower("word").alias("word")).distinct().collect()
     words = sorted({w for k, w in rows if k == "word"})
     stops = sorted({w for k, w in rows if k == "stop"})
     return Lexicon(tuple(words), tuple(stops))

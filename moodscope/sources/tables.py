@@ -109,6 +109,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select([df[n].cast(t).alias(n) for n, t in TABLE_FIELDS[name]])
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Only absence gives None: a table that cannot be read stops the job.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    there = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if there else None
+
+
 def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of one table kind as a stream."""
     reader = spark.readStream.schema(schema_of(name))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts, dedup, metrics, model, search, text
 from ..sources.lexicon import Lexicon
-from ..sources.tables import read_stream_table
+from ..sources.tables import read_if_present, read_stream_table
 from .state import BatchTable, anti_join, read_switch, run_available
 
 COMMENT_TRIGGER_FILES = 1
@@ -53,7 +53,7 @@ def _resolved_totals(totals: BatchTable, keys) -> DataFrame:
 
 
 def stream_dedup_comments(spark: SparkSession, feed_dir: str, state_dir: str,
-                          files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                          files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Pass each comment per topic once across micro-batches (first-arrived record)."""
     seen = BatchTable(spark, f"{state_dir}/accepted")
 
@@ -85,7 +85,7 @@ def hourly_table(totals: BatchTable) -> DataFrame:
 
 
 def hourly_polarity_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon, fitted: PipelineModel,
-                           state_dir: str, files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                           state_dir: str, files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Deduplicate, score and count comments into hourly polarity totals with no lateness limit."""
     handle, totals = _hourly_handler(spark, lexicon, fitted, state_dir)
     run_available(_stream(spark, feed_dir, "comment_feed", files_per_batch), handle, f"{state_dir}/checkpoint")
@@ -93,7 +93,7 @@ def hourly_polarity_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon,
 
 
 def word_cloud_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon, state_dir: str,
-                      files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                      files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Running word totals per topic since start; only changed totals are written per batch."""
     seen = BatchTable(spark, f"{state_dir}/accepted")
     counts = BatchTable(spark, f"{state_dir}/word_counts")
@@ -108,25 +108,42 @@ def word_cloud_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon, stat
     return _resolved_totals(totals, ["topic_id", "word"]).select("topic_id", "word", F.col("n").cast("long"))
 
 
-def current_users(spark: SparkSession, users_dir: str) -> DataFrame | None:
-    """The user table kept by ``user_profile_stream``: latest record per (topic, user)."""
+def current_users(spark: SparkSession, users_dir: str, upto: int | None = None) -> DataFrame | None:
+    """The user table kept by ``user_profile_stream``: latest record per (topic, user).
+
+    With ``upto``, the table as it was after that batch of profiles.
+    """
     table = BatchTable(spark, users_dir)
-    rows = table.all()
+    rows = table.all() if upto is None else table.upto(upto)
     if rows is None:
         return None
     return dedup.last_per_key(rows, dedup.USER_KEY, dedup.USER_COLUMNS)
 
 
 def gender_mix_stream(spark: SparkSession, feed_dir: str, users_dir: str, state_dir: str,
-                      files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
-    """Running comment counts per topic and gender, each comment labelled by the user table of its batch."""
+                      files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
+    """Running comment counts per topic and gender, each comment labelled by the user table of its batch.
+
+    How far the user table had come is recorded before any output, so a replayed batch gets the
+    same labels although profiles have changed since.
+    """
+    versions = BatchTable(spark, f"{state_dir}/user_versions")
     seen = BatchTable(spark, f"{state_dir}/accepted")
     counts = BatchTable(spark, f"{state_dir}/gender_counts")
     totals = BatchTable(spark, f"{state_dir}/genders")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _dedup_step(spark, batch, batch_id, seen, dedup.COMMENT_KEY, dedup.COMMENT_COLUMNS)
-        users = current_users(spark, users_dir)
+        recorded = versions.upto(batch_id)
+        row = None if recorded is None else recorded.where(F.col("for_batch") == batch_id).first()
+        if row is None:
+            table = read_if_present(spark, users_dir)
+            last = None if table is None else table.agg(F.max("batch_id")).first()[0]
+            last = -1 if last is None else int(last)
+            versions.write(spark.createDataFrame([(batch_id, last)], "for_batch long, users_batch long"), batch_id)
+        else:
+            last = row["users_batch"]
+        users = current_users(spark, users_dir, last)
         if users is None:
             users = spark.createDataFrame([], "topic_id bigint, user_id bigint, gender string")
         labelled = metrics.with_gender(fresh, users)
@@ -137,7 +154,7 @@ def gender_mix_stream(spark: SparkSession, feed_dir: str, users_dir: str, state_
 
 
 def user_profile_stream(spark: SparkSession, feed_dir: str, users_dir: str, state_dir: str,
-                        files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                        files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Keep the per-topic user table current and refresh the follower ranking of changed topics."""
     users = BatchTable(spark, users_dir)
     ranking = BatchTable(spark, f"{state_dir}/ranking")
@@ -161,7 +178,7 @@ def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def article_index_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon, state_dir: str,
-                         files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                         files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Replace posts in the post table and rebuild postings and lengths of the changed posts."""
     posts = BatchTable(spark, f"{state_dir}/posts")
     index = BatchTable(spark, f"{state_dir}/postings")
@@ -187,16 +204,21 @@ def current_posts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def current_index(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(postings, document lengths) of the current post versions only; replaced posts leave nothing stale."""
-    live = current_posts(spark, state_dir).select("topic_id", "article_id", "seq")
-    keys = ["topic_id", "article_id", "seq"]
-    postings = BatchTable(spark, f"{state_dir}/postings").all().join(live, keys, "left_semi").drop("seq")
-    lengths = BatchTable(spark, f"{state_dir}/doc_lengths").all().join(live, keys, "left_semi").drop("seq")
-    return postings, lengths
+    """(postings, document lengths) of the current post versions only.
+
+    Each post has those of one batch, the last that wrote its current version, so neither a
+    replaced post nor one delivered again leaves anything behind.
+    """
+    keys = ["topic_id", "article_id"]
+    live = (spark.read.parquet(f"{state_dir}/posts").groupBy(*keys)
+            .agg(F.max(F.struct("seq", "batch_id")).alias("last")).select(*keys, "last.*"))
+    of = lambda name: (spark.read.parquet(f"{state_dir}/{name}")
+                       .join(live, [*keys, "seq", "batch_id"], "left_semi").drop("seq", "batch_id"))
+    return of("postings"), of("doc_lengths")
 
 
 def score_comment_stream(spark: SparkSession, feed_dir: str, lexicon: Lexicon, store: model.ModelStore,
-                         state_dir: str, files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                         state_dir: str, files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Score each micro-batch with the model in service at that batch; feed the archive and hourly counts.
 
     The model version used by a batch id is recorded before any output, so a
@@ -239,7 +261,7 @@ def _outbox_step(spark, messages: DataFrame, batch_id: int, outbox: BatchTable,
 def negative_share_alert_job(spark: SparkSession, feed_dir: str, lexicon: Lexicon, fitted: PipelineModel,
                              topics: DataFrame, state_dir: str, switch_path: str | None = None,
                              enabled: bool = True, threshold: float = alerts.NEGATIVE_SHARE,
-                             files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                             files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """After each comment batch, alert once per topic-hour whose negative share reaches the threshold."""
     outbox = BatchTable(spark, f"{state_dir}/outbox")
     holder = {}
@@ -265,7 +287,7 @@ def negative_share_alert_job(spark: SparkSession, feed_dir: str, lexicon: Lexico
 
 
 def influencer_alert_job(spark: SparkSession, feed_dir: str, state_dir: str, switch_path: str | None = None,
-                         enabled: bool = True, files_per_batch: int = COMMENT_TRIGGER_FILES) -> DataFrame:
+                         enabled: bool = True, files_per_batch: int | None = COMMENT_TRIGGER_FILES) -> DataFrame:
     """Alert once when a post is first seen for a topic and its author has over a million followers."""
     seen = BatchTable(spark, f"{state_dir}/accepted")
     outbox = BatchTable(spark, f"{state_dir}/outbox")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import last_per_key
+from ..sources.tables import read_if_present
 
 
 class BatchTable:
@@ -27,10 +28,7 @@ class BatchTable:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def _read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.path)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """All rows written by batches earlier than ``batch_id`` (partition-pruned)."""
@@ -62,10 +60,8 @@ def read_switch(spark: SparkSession, path: str | None, default: bool = True) ->
     """The alert switch: a one-column ``enabled`` table read at every batch; default when absent."""
     if not path:
         return default
-    try:
-        row = spark.read.parquet(path).select("enabled").first()
-    except Exception:
-        return default
+    switch = read_if_present(spark, path)
+    row = None if switch is None else switch.select("enabled").first()
     return default if row is None or row[0] is None else bool(row[0])
 
 

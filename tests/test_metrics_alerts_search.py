@@ -138,19 +138,19 @@ def test_fragment_merges_touching_spans_and_bounds_length():
 def test_wire_round_trip_and_rejects(spark):
     # Made-up wire messages for the test, including a truncated one.
     msgs = spark.createDataFrame([
-        (1, "comment", '{"sentiment_id": "12", "comment_id": "c1", "user_id": 5, "created_at": "2026-03-01 10:00:00"}'),
-        (2, "comment", '{"sentiment_id": 12, "comment_id": "c2", "like_count": "x"}'),
-        (3, "comment", '{"sentiment_id": 12, "comment_id": '),
-        (3, "comment", '{"sentiment_id": 12, "comment_id": '),
+        (1, "comment", '{"channel_id": "12", "comment_id": "c1", "user_id": 5, "created_at": "2026-03-01 10:00:00"}'),
+        (2, "comment", '{"channel_id": 12, "comment_id": "c2", "like_count": "x"}'),
+        (3, "comment", '{"channel_id": 12, "comment_id": '),
+        (3, "comment", '{"channel_id": 12, "comment_id": '),
         (4, "comment", "[]"),
     ], "msg_seq long, stream string, value string")
-    rows, rejects = wire.decode_comments(msgs)
+    rows, rejects = wire.decode_comments(msgs, "channel_id")
     got = {r.msg_seq: r for r in rows.collect()}
     assert set(got) == {1, 2} and got[1].topic_id == 12 and got[2].topic_id == 12
     assert got[1].created_at == dt.datetime(2026, 3, 1, 10) and got[2].like_count is None
     assert sorted(r.msg_seq for r in rejects.collect()) == [3, 4]
-    encoded = wire.encode_comments(rows.drop("msg_seq")).withColumn("stream", F.lit("comment")) \
+    encoded = wire.encode_comments(rows.drop("msg_seq"), "channel_id").withColumn("stream", F.lit("comment")) \
         .withColumn("msg_seq", F.monotonically_increasing_id())
-    back, bad = wire.decode_comments(encoded.select("msg_seq", "stream", "value"))
+    back, bad = wire.decode_comments(encoded.select("msg_seq", "stream", "value"), "channel_id")
     assert bad.count() == 0
     assert back.drop("msg_seq").exceptAll(rows.drop("msg_seq")).count() == 0
