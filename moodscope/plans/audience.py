@@ -93,6 +93,17 @@ def topic_dashboard(spark: SparkSession, base: str) -> DataFrame:
     return metrics.topic_dashboard(list_topics(spark, base), comments, genders, trend, hourly, words, ranking)
 
 
+def user_cross_topic_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Comment counts by topic of every user who commented in two topics or more.
+
+    Such accounts carry opinion from one topic to another. A comment counts once per topic,
+    whatever was crawled again later.
+    """
+    counts = (common.comments(spark, base, ["user_id"]).where("user_id IS NOT NULL")
+              .groupBy("user_id", "topic_id").agg(F.count("*").alias("comments")))
+    reach = counts.groupBy("user_id").agg(F.count("*").alias("topics")).where("topics > 1")
+    return counts.join(reach, "user_id").select("user_id", "topic_id", "comments", "topics")
+
 
 # Reference SQL (DuckDB, over the input tables as views) for queries plain SQL can state exactly.
 

@@ -7,7 +7,7 @@ write below the cluster's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import status_url
@@ -73,3 +73,14 @@ def segmented_text(spark: SparkSession, base: str) -> DataFrame:
     """Archived tokens as one space-separated string."""
     return scored_archive(spark, base).select(
         "topic_id", "comment_id", F.array_join("tokens", " ").alias("segmented"))
+
+
+def topic_activity_by_article(spark: SparkSession, base: str) -> DataFrame:
+    """Comments of each post by topic and hour, and its part of the topic's negative ones in that hour."""
+    lex = common.lexicon_of(spark, base)
+    rows = common.comments(spark, base, ["created_at", "text", "article_id"]).where("created_at IS NOT NULL")
+    scored = model.score(rows.withColumn("tokens", text.content_tokens("text", lex)), common.fit_corpus_model(spark, base, lex))
+    counts = (scored.groupBy("topic_id", "article_id", F.date_trunc("hour", "created_at").alias("hour"))
+              .agg(F.count("*").alias("comments"), F.count_if(F.col("polarity") == 0).alias("negative")))
+    total = F.sum("negative").over(Window.partitionBy("topic_id", "hour"))
+    return counts.withColumn("negative_part", F.try_divide("negative", total))
