@@ -81,6 +81,22 @@ def alert_messages(negative: DataFrame, influencer: DataFrame) -> DataFrame:
     return negative.select(*cols).unionByName(influencer.select(*cols))
 
 
+def alert_digest(outbox: DataFrame, first_posts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Alerts of each kind per topic and day.
+
+    A negative-share alert belongs to the day of its hour, a large-account alert to
+    the day on which ``first_posts`` has its post. Unknown topics have an empty name.
+    """
+    posts = first_posts.select(F.lit("influencer").alias("kind"), "topic_id", F.col("article_id").alias("alert_key"), "ingested_at")
+    dated = outbox.join(posts, OUTBOX_KEY, "left")
+    day = F.when(F.col("kind") == "influencer", F.to_date("ingested_at")).otherwise(F.to_date("alert_key", "yyyy-MM-dd HH"))
+    counts = dated.groupBy("topic_id", day.alias("day")).agg(
+        F.count_if(F.col("kind") == "negative").alias("negative_alerts"),
+        F.count_if(F.col("kind") == "influencer").alias("account_alerts"))
+    return counts.join(topics.select("topic_id", "name"), "topic_id", "left").select(
+        "topic_id", "day", F.coalesce("name", F.lit("")).alias("name"), "negative_alerts", "account_alerts")
+
+
 def unsent(alerts: DataFrame, outbox: DataFrame | None) -> DataFrame:
     """Alerts whose key is not yet in the outbox, one per key."""
     fresh = alerts.dropDuplicates(OUTBOX_KEY)

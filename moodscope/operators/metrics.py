@@ -108,6 +108,35 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     )
 
 
+def words_by_polarity(scored: DataFrame) -> DataFrame:
+    """Occurrences of each word per topic in negative, positive and neutral comments; repeats count."""
+    return (
+        scored.select("topic_id", "polarity", F.explode("tokens").alias("word"))
+        .groupBy("topic_id", "word")
+        .agg(F.count_if(F.col("polarity") == 0).alias("negative"),
+             F.count_if(F.col("polarity") == 1).alias("positive"),
+             F.count_if(F.col("polarity") == 2).alias("neutral"))
+    )
+
+
+def post_growth(posts: DataFrame) -> DataFrame:
+    """What each record of a post gained over the record before it.
+
+    Copies of a record follow it in ``seq`` order, so one window both drops them
+    and finds the record before.
+    """
+    counts = {"likes_gain": "attitudes_count", "comments_gain": "comments_count", "reposts_gain": "reposts_count"}
+    order = Window.partitionBy("topic_id", "article_id").orderBy("seq")
+    before = F.lag(F.struct("seq", "ingested_at", *counts.values())).over(order)
+    micros = F.unix_micros("ingested_at") - F.unix_micros("before.ingested_at")
+    return (
+        posts.select("topic_id", "article_id", "seq", "ingested_at", *counts.values(), before.alias("before"))
+        .where("seq > before.seq")
+        .select("topic_id", "article_id", "seq", (micros / 3.6e9).alias("hours"),
+                *[(F.col(c) - F.col(f"before.{c}")).alias(gain) for gain, c in counts.items()])
+    )
+
+
 def with_gender(comments: DataFrame, users: DataFrame) -> DataFrame:
     """Each comment with its commenter's gender in the same topic; comments without a profile stay."""
     profiles = users.select("topic_id", "user_id", F.col("gender").alias("gender_code"))

@@ -43,6 +43,12 @@ def alert_outbox(spark: SparkSession, base: str, enabled: bool = True, out: str
     return written.select("kind", "topic_id", "alert_key", "message")
 
 
+def alert_digest(spark: SparkSession, base: str, enabled: bool = True) -> DataFrame:
+    """Alerts in the outbox per topic and day, for a daily summary mail."""
+    posts = dedup.first_per_key(common.table(spark, base, "post_feed"), dedup.POST_KEY, [*dedup.POST_KEY, "ingested_at"])
+    return alerts.alert_digest(alert_outbox(spark, base, enabled), posts, common.table(spark, base, "topics"))
+
+
 # Reference SQL (DuckDB): first-seen posts by authors with more than a million followers.
 INFLUENCER_ALERTS_SQL = """
 WITH firsts AS (

@@ -93,6 +93,11 @@ def topic_dashboard(spark: SparkSession, base: str) -> DataFrame:
     return metrics.topic_dashboard(list_topics(spark, base), comments, genders, trend, hourly, words, ranking)
 
 
+def post_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Likes, comments and reposts that each post gained from one crawl to the next."""
+    return metrics.post_growth(common.table(spark, base, "post_feed"))
+
+
 def user_cross_topic_reach(spark: SparkSession, base: str) -> DataFrame:
     """Comment counts by topic of every user who commented in two topics or more.
 
@@ -107,6 +112,18 @@ def user_cross_topic_reach(spark: SparkSession, base: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over the input tables as views) for queries plain SQL can state exactly.
 
+POST_GROWTH_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic_id, article_id, seq, ingested_at, attitudes_count, comments_count, reposts_count FROM post_feed)
+SELECT topic_id, article_id, seq, (epoch_us(ingested_at) - epoch_us(lag(ingested_at) OVER crawls)) / 3.6e9 AS hours,
+       attitudes_count - lag(attitudes_count) OVER crawls AS likes_gain,
+       comments_count - lag(comments_count) OVER crawls AS comments_gain,
+       reposts_count - lag(reposts_count) OVER crawls AS reposts_gain
+FROM records
+WINDOW crawls AS (PARTITION BY topic_id, article_id ORDER BY seq)
+QUALIFY lag(seq) OVER crawls IS NOT NULL
+"""
+
 DEDUP_COMMENTS_SQL = """
 SELECT topic_id, comment_id, seq, article_id, created_at, user_id, user_name, total_number, like_count, text
 FROM comment_feed

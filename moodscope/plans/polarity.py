@@ -75,6 +75,16 @@ def segmented_text(spark: SparkSession, base: str) -> DataFrame:
         "topic_id", "comment_id", F.array_join("tokens", " ").alias("segmented"))
 
 
+def words_by_polarity(spark: SparkSession, base: str) -> DataFrame:
+    """What a topic is criticised and praised for: its words by the polarity of their comments.
+
+    The words are those of the word cloud, from the raw text; the polarity comes from cleaned text.
+    """
+    lex = common.lexicon_of(spark, base)
+    scored = common.scored_comments(spark, base, lex)
+    return metrics.words_by_polarity(scored.withColumn("tokens", text.cloud_tokens("text", lex)))
+
+
 def topic_activity_by_article(spark: SparkSession, base: str) -> DataFrame:
     """Comments of each post by topic and hour, and its part of the topic's negative ones in that hour."""
     lex = common.lexicon_of(spark, base)

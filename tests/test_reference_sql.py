@@ -25,6 +25,7 @@ CASES = [
     ("gender_share", audience.gender_share, audience.GENDER_SHARE_SQL),
     ("top_followers", audience.top_followers, audience.TOP_FOLLOWERS_SQL),
     ("follower_chart", audience.follower_chart, audience.FOLLOWER_CHART_SQL),
+    ("post_growth", audience.post_growth, audience.POST_GROWTH_SQL),
     ("list_topics", audience.list_topics, audience.LIST_TOPICS_SQL),
     ("influencer_alerts", alerts.influencer_alerts, alerts.INFLUENCER_ALERTS_SQL),
     ("attribute_responses", ingest.attribute_responses, ingest.ATTRIBUTE_RESPONSES_SQL),
