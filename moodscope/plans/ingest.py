@@ -189,7 +189,7 @@ def request_frontier(spark: SparkSession, base: str) -> DataFrame:
     return search.unionByName(comments).unionByName(next_pages).distinct()
 
 
-def pending_requests(spark: SparkSession, base: str) -> DataFrame:
+def unfetched_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests never fetched, plus registered ones flagged for refetch."""
     registered = _registrations(spark, base)
     candidates = request_frontier(spark, base).unionByName(
@@ -201,11 +201,15 @@ def pending_requests(spark: SparkSession, base: str) -> DataFrame:
     return never.unionByName(refetch).distinct()
 
 
-def register_pending(spark: SparkSession, base: str, request_map: str) -> DataFrame:
-    """Append pending requests to a request-map folder with their topic and kind."""
-    pending = pending_requests(spark, base).withColumn("set_at", F.current_timestamp()) \
-        .withColumn("refetch", F.lit(False))
-    return _append_new(spark, pending, request_map, ["url", "topic_id", "kind"])
+def pending_requests(spark: SparkSession, base: str, request_map: str | None = None) -> DataFrame:
+    """List the requests still to fetch, and register them with their topic in the request map.
+
+    A request that the map already holds is listed but not registered again.
+    """
+    pending = common.write_table(unfetched_requests(spark, base), common.out_dir(spark, "pending_requests", None))
+    entries = pending.withColumns({"set_at": F.current_timestamp(), "refetch": F.lit(False)})
+    _append_new(spark, entries, common.out_dir(spark, "request_map", request_map), ["url", "topic_id", "kind"])
+    return pending
 
 
 def decode_wire_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

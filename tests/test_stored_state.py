@@ -8,6 +8,7 @@ import os
 import pytest
 
 from moodscope.operators import alerts
+from moodscope.plans import ingest
 from moodscope.plans.alerts import write_outbox
 from moodscope.sources.lexicon import Lexicon
 from moodscope.sources.tables import read_if_present, schema_of
@@ -60,3 +61,12 @@ def test_gender_labels_survive_a_profile_change_and_a_replay(spark, scratch):
     # A replay: the stream has lost its own progress, but not the job's state.
     os.rename(f"{state}/checkpoint", f"{scratch}/old-checkpoint")
     assert [tuple(r) for r in jobs.gender_mix_stream(spark, feed, users, state).collect()] == first
+
+
+def test_pending_requests_are_registered_once(spark, sf0001, tmp_path):
+    request_map = str(tmp_path / "requests")
+    rows = lambda frame: sorted(tuple(r) for r in frame.select("url", "topic_id", "kind").collect())
+    pending = rows(ingest.pending_requests(spark, sf0001, request_map))
+    assert pending and rows(spark.read.parquet(request_map)) == pending
+    assert rows(ingest.pending_requests(spark, sf0001, request_map)) == pending
+    assert rows(spark.read.parquet(request_map)) == pending
