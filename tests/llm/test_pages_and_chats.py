@@ -18,6 +18,16 @@ def test_policy_and_learned_rules(spark):
     assert url_filter.filter_urls(pages.where("false")).count() == 0
 
 
+def test_rules_follow_the_labels_of_documents(spark):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    urls = [f"https://{'cheap-pills' if k % 2 else 'garden'}.a{k}.net/en/{k}{ends[k % 5]}" for k in range(100)]
+    urls += ["https://pills.new.net/fr/7000", "https://garden.new.net/fr/7001", "https://pills.new.org/fr/7002", "https://pills.new.net/about"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(k, 1 - k % 2 if k % 3 else 1, k % 2 if k % 3 == 0 else 0) for k in range(100)] + [(7002, None, None)], "doc_id long, quality int, toxic int")
+    found = [r.verdict for r in url_filter.filter_urls(pages, labels=labels).orderBy("page_id").collect()]
+    assert found == ["allow", "block"] * 50 + ["block", "allow", "allow", "block"]
+
+
 def test_windows_keep_the_budget_and_can_be_read_back(spark):
     turns = [(1, 0, "system", "be kind")] + [(1, k, "assistant" if k % 2 else "user", f"turn {k} <|end|> <\\| " + "word " * (k % 9)) for k in range(1, 60)]
     turns += [(2, 0, "user", None), (2, 0, "user", None), (2, None, None, "first"), (3, 0, "assistant", "long " * 500), (None, 0, "user", "no conversation")]
