@@ -3,7 +3,7 @@
 Each language has a Bloom filter of the n-grams typical of it. The filters are bit-sliced: a slot
 holds one bit for each language, so a single lookup of an n-gram gives the set of languages that
 have it. A text's n-grams are counted by language, the counts are corrected for each filter's
-false positives, and the largest decides.
+false positives, and the largest decides, if that language knows enough of the text.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ ROWS_PER_LANGUAGE = 3_000
 #: this share of where it is most frequent.
 TYPICAL_SHARE = 0.3
 UNKNOWN = "und"
+#: A language is told only if it knows this share of a text's distinct n-grams, and more of them than
+#: its false positives explain by so many standard deviations. Texts of learned languages have shares
+#: above 0.45, related languages that were not learned up to 0.27.
+LEAST_KNOWN, LEAST_DEVIATIONS = 0.3, 5
 
 
 @dataclass
@@ -103,7 +107,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
 
 
 def identify_text(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
-    """The language and its share of the corrected counts of all languages."""
+    """The language and its share of the corrected counts of all languages; 0 if it knows too little of the text."""
     grams = ngrams(text)
     if not len(grams):
         return UNKNOWN, 0.0
@@ -111,14 +115,23 @@ def identify_text(text: str | None, filters: LanguageFilters) -> tuple[str, floa
     counts = np.array([np.count_nonzero(bits & (1 << k)) for k in range(len(filters.languages))])
     real = np.maximum((counts - len(grams) * filters.chance) / (1 - filters.chance), 0)
     best = int(real.argmax())
-    return filters.languages[best], float(real[best] / real.sum()) if real.any() else 0.0
+    return filters.languages[best], float(real[best] / real.sum()) if _is_known(grams, bits & (1 << best) != 0, filters.chance[best]) else 0.0
+
+
+def _is_known(grams: np.ndarray, found: np.ndarray, chance: float) -> bool:
+    """Whether a filter that has the ``found`` n-grams knows the text; repeated n-grams count once."""
+    marked = np.sort((grams & ~np.uint64(1)) | found)  # the lowest bit tells what was found, so that one sort does
+    marked = marked[np.concatenate(([True], marked[1:] != marked[:-1]))]
+    distinct = len(marked)
+    excess = np.count_nonzero(marked & np.uint64(1)) - distinct * chance
+    return excess > 0 and excess >= LEAST_KNOWN * (1 - chance) * distinct and excess >= LEAST_DEVIATIONS * (distinct * chance * (1 - chance)) ** 0.5
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(id_col, lang_pred, score)``, one for each row of ``docs``.
 
-    A text that is null or has no letter is ``und`` with score 0. Letters that no filter knows
-    give the most frequent language with score 0. Other columns are ignored.
+    A text that is null or has no letter is ``und`` with score 0. A text in a language that was not
+    learned has score 0 and the language that comes nearest. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
