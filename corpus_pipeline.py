@@ -13,25 +13,40 @@ from moodscope.llm import bpe, decontamination, language_id, near_duplicates, se
 from moodscope.llm.tables import materialize, read
 
 
+#: Number of a row within a stage. Ids can't tell rows apart: they may be missing, repeated or shared by different texts.
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that a repeated task can't change it."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline-rows")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Numbered ``docs`` but for the rows in ``rejected``, without the numbers."""
+    return docs.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, no letters, or letters of none that is known."""
-    found = language_id.identify(docs, language_id.learn(docs.where(~language_id.held_out())))
+    """Drop documents in which no language can be told: no text, no letters, or a language that was not learned."""
+    docs = _numbered(docs)
+    found = language_id.identify(docs, language_id.learn(docs.where(~language_id.held_out())), id_col=ROW)
     return _without(docs, found.where("score = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    """Keep one row of each group of near copies: of those with the smallest id, the first."""
+    docs = _numbered(docs)
+    groups = near_duplicates.near_duplicates(docs, id_col=ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.groupBy("component").agg(first.alias("first")).select(f"first.{ROW}")
+    return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
