@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .tables import materialize, read
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: Groups with fewer documents are judged together with those of their language.
+#: Sources with fewer usable documents are judged by all documents of their language.
 LEAST_ROWS = 200
 #: Share of a group's rows that the estimate rests on, and how often it is refitted.
 CORE, STEPS = 0.75, 4
@@ -104,16 +104,18 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Texts of fewer than 10 words, or with over a fifth of their words in repeated windows, fail at
     once; so do null and empty ones. The others are kept unless their distance is beyond
-    ``CUTOFF``. A null language or source is a group like any other. Repeated rows count each.
+    ``CUTOFF``. The estimate is that of a text's source if it is large, else that of its whole
+    language. A null language or source is a group like any other. Repeated rows count each.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit("")).alias("lang"), F.coalesce(source_col, F.lit("")).alias("source"), F.col(text_col).alias("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = materialize(with_counts(source).withColumns(dict(zip(STATISTICS, statistics()))).select("id", "lang", "source", *counts, *STATISTICS, failed.alias("base_failed")), "quality-counts")
     usable = rows.where("NOT base_failed")
-    large = usable.groupBy("lang", "source").agg(F.count("*").alias("rows")).where(f"rows >= {LEAST_ROWS}").select("lang", "source", F.col("source").alias("own"))
+    large = usable.groupBy("lang", "source").agg(F.count("*").alias("rows")).where(f"rows >= {LEAST_ROWS}").select("lang", "source", F.concat(F.lit("source "), "source").alias("own"))
     grouped = lambda frame: frame.join(large, ["lang", "source"], "left").withColumn("own", F.coalesce("own", F.lit("")))
-    fits = robust_fits(grouped(usable).select("lang", "own", *STATISTICS), ["lang", "own"])
+    both = F.explode(F.array_distinct(F.array("own", F.lit(""))))  # a large source's rows count for it and for the language
+    fits = robust_fits(grouped(usable).select("lang", both.alias("own"), *STATISTICS), ["lang", "own"])
     judged = grouped(rows).join(fits, ["lang", "own"], "left")
     expected = 3.357  # median of a chi-squared distribution with 4 degrees of freedom
     distance = _distance("fit") / F.greatest(F.col("middle"), F.lit(expected / 4))
