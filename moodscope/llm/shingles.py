@@ -47,3 +47,11 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     count = max(len(words) - width + 1, 1)
     last = ends[width - 1:] if len(words) >= width else ends[-1:]
     return np.unique(mix((prefix[last] - prefix[starts[:count]]) * down[starts[:count]]))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of a run of bytes; equal spans have equal ones. They still need ``mix``."""
+    up, down = _powers(max(1 << 16, 1 << (len(data) - 1).bit_length()))
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=prefix[1:])
+    return (prefix[ends] - prefix[starts]) * down[starts]
