@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from .bit_table import bit_table, may_hold
 from .shingles import mix, span_hashes
 from .tables import materialize, read
 
 #: Words of an edge, the longest phrase.
 LONGEST = 4
-#: Bits of the table of frequent pairs. A full table lets rare pairs pass, which costs time, never a count.
-PAIR_BITS = 1 << 25
 #: Characters worked on at once; a longer text is worked on alone.
 CHUNK_CHARS = 4_000_000
 #: What a piece ends with, and what parts its words; other bytes stand for themselves, A-Z for a-z.
@@ -86,8 +85,7 @@ def _edge_counts(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, langs in _chunks(batch):
-                at = words.pairs() % np.uint64(PAIR_BITS)
-                bound = words.runs_on & ((frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                bound = words.runs_on & may_hold(frequent, words.pairs())
                 place = np.arange(len(bound))
                 size, open_ = np.ones(len(bound), np.int64), bound
                 for step in range(1, LONGEST):
@@ -105,14 +103,9 @@ def _edge_counts(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _pair_table(source: DataFrame, least: int) -> np.ndarray:
-    """A bit for each pair of words that occurs ``least`` times or more, over all languages."""
-    slot = F.pmod(F.expr("pair % {0} + IF(pair < 0, {1}, 0)".format(PAIR_BITS, 2**64 % PAIR_BITS)), F.lit(PAIR_BITS))
-    frequent = source.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    masks = frequent.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toPandas()
-    table = np.zeros(PAIR_BITS // 64, np.int64)
-    table[masks["place"].to_numpy(np.int64)] = masks["bits"]
-    return table.view(np.uint8)
+def _frequent_pairs(source: DataFrame, least: int) -> DataFrame:
+    """The hash of each pair of words that occurs ``least`` times or more, over all languages."""
+    return source.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +116,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ``total`` counts all words of a language.
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = source.mapInArrow(_edge_counts(_pair_table(source, least)), "lang string, phrase string, size int, n long")
+    counted = source.mapInArrow(_edge_counts(bit_table(_frequent_pairs(source, least), "pair")), "lang string, phrase string, size int, n long")
     runs = materialize(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "word-runs")
     level = runs.where(F.col("size") == LONGEST).withColumn("onward", F.lit(0).cast("long"))
     levels = [level]

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bit_table import bit_table, may_hold
 from .components import connected_components
 from .shingles import EMPTY, shingle_set
 from .tables import materialize, read
@@ -80,10 +81,29 @@ def _signatures(width: int, percent: int, common: np.ndarray) -> Callable[[Itera
     return run
 
 
-def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _planted(shared: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each of a set's rarest n-grams that other sets may have among theirs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = batch.column("rarest")
+            sizes, tokens = np.diff(rarest.offsets.to_numpy()), rarest.flatten().to_numpy()
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(may_hold(shared, tokens.view(np.uint64)))
+            at = pa.array(rows[kept])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), batch.column("id").take(at), batch.column("n").take(at), pa.array(place[kept], pa.int32())], ["token", "id", "n", "place"])
+
+    return run
+
+
+def _full_sets(width: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The whole sets of the rows whose ``key`` may be wanted."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(_sets(batch, width))], ["id", "grams"])
+            some = batch.filter(pa.array(may_hold(wanted, batch.column("key").to_numpy().view(np.uint64))))
+            yield pa.RecordBatch.from_arrays([some.column("id"), _lists(_sets(some, width))], ["id", "grams"])
 
     return run
 
@@ -94,9 +114,9 @@ def _all(conditions: list[Column]) -> Column:
 
 def _room(a: str, b: str, percent: int) -> Column:
     """Whether two nodes can hold a link: an n-gram of both sets a bit in both, but for those that share a bit in their own set."""
-    both = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.b{k}").bitwiseAND(F.col(f"{b}.b{k}"))) for k in range(BITMAP_WORDS)])
+    both = F.aggregate(F.zip_with(f"{a}.bitmap", f"{b}.bitmap", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, x: total + x)
     most = F.least(both + F.least(f"{a}.hidden", f"{b}.hidden"), f"{a}.largest", f"{b}.largest")
-    return ((100 + percent) * most >= percent * (F.col(f"{a}.smallest") + F.col(f"{b}.smallest"))) & (100 * most >= percent * F.greatest(f"{a}.smallest", f"{b}.smallest"))
+    return (100 * F.least(f"{a}.largest", f"{b}.largest") >= percent * F.greatest(f"{a}.smallest", f"{b}.smallest")) & ((100 + percent) * most >= percent * (F.col(f"{a}.smallest") + F.col(f"{b}.smallest")))
 
 
 def _apart(a: str, b: str) -> Column:
@@ -110,8 +130,7 @@ def _walk(leaves: DataFrame, percent: int) -> DataFrame:
     ``leaves`` has a row for each set in each tree: ``token`` names the tree, ``place`` is the
     n-gram's rank among the set's rarest.
     """
-    bitmap = [f"b{k}" for k in range(BITMAP_WORDS)]
-    ranges = [F.expr(f"bit_or({x})").alias(x) for x in bitmap] + [F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.max("hidden").alias("hidden"), F.min("first").alias("first"), F.max("last").alias("last")]
+    ranges = [F.array(*(F.expr(f"bit_or(bitmap[{k}])") for k in range(BITMAP_WORDS))).alias("bitmap"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.max("hidden").alias("hidden"), F.min("first").alias("first"), F.max("last").alias("last")]
     names = [f"node{level}" for level in range(len(LEVELS))]
     for name, bits in zip(names, LEVELS):
         leaves = leaves.withColumn(name, F.col("path").bitwiseAND((1 << bits) - 1))
@@ -133,7 +152,7 @@ def _step(pairs: DataFrame | None, nodes: DataFrame, above: list[str], name: str
         same = _all([F.col(f"p.x_{k}") == F.col(f"p.y_{k}") for k in above])
         joined = left.join(y, _all([F.col("p.token") == F.col("y.token"), *(F.col(f"p.y_{k}") == F.col(f"y.{k}") for k in above),
                                     ~same | (F.col(f"x.{name}") <= F.col(f"y.{name}")), _room("x", "y", percent), _apart("x", "y"), *more]))
-    return joined.select(F.col("x.token").alias("token"), *(F.col(f"{side}.{k}").alias(f"{side}_{k}") for side in "xy" for k in [*above, name]))
+    return materialize(joined.select(F.col("x.token").alias("token"), *(F.col(f"{side}.{k}").alias(f"{side}_{k}") for side in "xy" for k in [*above, name])), "node-pairs")
 
 
 def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5) -> DataFrame:
@@ -156,8 +175,8 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     usable = signed.where("n > 0 AND id IS NOT NULL")
     classes = materialize(usable.groupBy("digest").agg(F.min_by(F.struct("id", "n", "rarest", "bitmap", "path"), "id").alias("one")).select("digest", "one.*"), "sets")
-    planted = classes.select("id", "n", F.posexplode("rarest").alias("place", "token"))
-    shared = planted.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(classes.select(F.explode("rarest").alias("token")).groupBy("token").agg(F.count("*").alias("members")).where("members > 1"), "shared-ngrams")
+    planted = classes.select("id", "n", "rarest").mapInArrow(_planted(bit_table(shared, "token")), f"token long, id {kind}, n long, place int")
     trees = materialize(planted.join(shared, "token"), "trees")
 
     near_in_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
@@ -165,16 +184,17 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     hubs = trees.join(weights, "id").groupBy("token").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
     stars = (trees.join(hubs, "token").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
              .where(near_in_size).select("a", "b").distinct())
-    grams = materialize(source.join(weights.select("id"), "id").mapInArrow(_full_sets(width), f"id {kind}, grams array<long>"), "full-sets")
+    wanted = bit_table(trees.select(F.xxhash64("id").alias("key")), "key")
+    grams = materialize(source.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(_full_sets(width, wanted), f"id {kind}, grams array<long>"), "full-sets")
     linked = connected_components(_confirmed(stars, grams, percent))
 
     joined = trees.join(linked, trees.id == linked.node, "left").select("token", "place", "id", "n", F.coalesce("component", "id").alias("first"))
     open_trees = joined.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low != high").select("token")
-    filled = reduce(Column.__add__, [F.bit_count(F.col("bitmap")[k]) for k in range(BITMAP_WORDS)])
-    bitmaps = classes.select("id", "path", (F.col("n") - filled).alias("hidden"), *(F.col("bitmap")[k].alias(f"b{k}") for k in range(BITMAP_WORDS)))
+    filled = F.aggregate("bitmap", F.lit(0), lambda total, x: total + F.bit_count(x))
+    bitmaps = classes.select("id", "path", (F.col("n") - filled).alias("hidden"), "bitmap")
     leaves = materialize(joined.join(open_trees, "token").join(bitmaps, "id")
                          .withColumns({"last": F.col("first"), "smallest": F.col("n"), "largest": F.col("n")}), "leaves")
-    more = _confirmed(materialize(_walk(leaves, percent), "pairs"), grams, percent)
+    more = _confirmed(_walk(leaves, percent), grams, percent)
     again = connected_components(more.join(leaves.select(F.col("id").alias("a"), F.col("first").alias("of")).distinct(), "a")
                                  .join(leaves.select(F.col("id").alias("b"), F.col("first").alias("to")).distinct(), "b").select(F.col("of").alias("a"), F.col("to").alias("b")))
 

@@ -132,9 +132,9 @@ def test_walk_finds_links_without_stars(spark):
     for k, grams in enumerate(sets):
         bits = {(x >> 20) % 1024 for x in grams}
         words = [int(sum(1 << (b % 64) for b in bits if b // 64 == w)) for w in range(signature_trees.BITMAP_WORDS)]
-        rows.append((1, 0, k, k, k, len(grams), len(grams), len(grams) - len(bits), min(grams), *(x - 2**64 if x >= 2**63 else x for x in words)))
-    columns = ["token", "place", "id", "first", "last", "smallest", "largest", "hidden", "path", *(f"b{k}" for k in range(signature_trees.BITMAP_WORDS))]
-    found = {frozenset((r.a, r.b)) for r in signature_trees._walk(spark.createDataFrame(rows, ", ".join(f"{x} long" for x in columns)), 80).collect()}
+        rows.append((1, 0, k, k, k, len(grams), len(grams), len(grams) - len(bits), min(grams), [x - 2**64 if x >= 2**63 else x for x in words]))
+    columns = "token long, place long, id long, first long, last long, smallest long, largest long, hidden long, path long, bitmap array<long>"
+    found = {frozenset((r.a, r.b)) for r in signature_trees._walk(spark.createDataFrame(rows, columns), 80).collect()}
     wanted = {frozenset((a, b)) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 100 * len(x & y) >= 80 * len(x | y)}
     every = len(sets) * (len(sets) - 1) // 2
     assert wanted and wanted <= found and len(found) < every
