@@ -33,6 +33,8 @@ from .tables import materialize, read
 BITMAP_WORDS = 16
 #: Counters that tell common n-grams from rare ones; so many rows reach the driver at most.
 COUNTERS = 1 << 18
+#: Sets of fewer n-grams have so few rare ones that a single one in common counts.
+SHORT = 40
 #: Bits of a set's path from the top: those that name its node on each level.
 LEVELS = (4, 12)
 
@@ -182,19 +184,19 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     near_in_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     weights = trees.groupBy("id").agg(F.sum("members").alias("weight"))
     hubs = trees.join(weights, "id").groupBy("token").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
-    stars = (trees.join(hubs, "token").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"))
-             .where(near_in_size).select("a", "b").distinct())
-    wanted = bit_table(trees.select(F.xxhash64("id").alias("key")), "key")
-    grams = materialize(source.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(_full_sets(width, wanted), f"id {kind}, grams array<long>"), "full-sets")
-    linked = connected_components(_confirmed(stars, grams, percent))
+    stars = (trees.join(hubs, "token").where("id != hub.id").select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b")).where(near_in_size)
+             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("n_a").alias("n_a")).where(f"shared > 1 OR n_a < {SHORT}"))  # one alone is mostly chance
+    linked = connected_components(_confirmed(materialize(stars.select("a", "b"), "stars"), source, width, percent))
 
     joined = trees.join(linked, trees.id == linked.node, "left").select("token", "place", "id", "n", F.coalesce("component", "id").alias("first"))
-    open_trees = joined.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low != high").select("token")
+    open_trees = joined.groupBy("token").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("members"), F.sum("n").alias("total"), F.min("n").alias("least")).where("low != high")
+    partner = F.when(F.col("members") == 2, F.col("total") - F.col("n")).otherwise(F.col("least"))  # the smallest set that it can be linked with here
+    joined = joined.join(open_trees, "token").where((100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + partner)).select("token", "place", "id", "n", "first")
     filled = F.aggregate("bitmap", F.lit(0), lambda total, x: total + F.bit_count(x))
     bitmaps = classes.select("id", "path", (F.col("n") - filled).alias("hidden"), "bitmap")
-    leaves = materialize(joined.join(open_trees, "token").join(bitmaps, "id")
+    leaves = materialize(joined.join(bitmaps, "id")
                          .withColumns({"last": F.col("first"), "smallest": F.col("n"), "largest": F.col("n")}), "leaves")
-    more = _confirmed(_walk(leaves, percent), grams, percent)
+    more = _confirmed(_walk(leaves, percent), source, width, percent)
     again = connected_components(more.join(leaves.select(F.col("id").alias("a"), F.col("first").alias("of")).distinct(), "a")
                                  .join(leaves.select(F.col("id").alias("b"), F.col("first").alias("to")).distinct(), "b").select(F.col("of").alias("a"), F.col("to").alias("b")))
 
@@ -204,8 +206,11 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))).alias("component")))
 
 
-def _confirmed(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
+def _confirmed(pairs: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets reach the similarity; only texts in pairs are cut into n-grams again."""
+    wanted = bit_table(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")), "key")
+    kind = source.schema["id"].dataType.simpleString()
+    grams = materialize(source.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(_full_sets(width, wanted), f"id {kind}, grams array<long>"), "full-sets")
     both = pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("of_a")), "a").join(grams.select(F.col("id").alias("b"), F.col("grams").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
