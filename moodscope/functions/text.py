@@ -91,6 +91,21 @@ def digits_to_long(c) -> Column:
     return F.when(F.coalesce(raw.rlike(r"^[0-9]+$"), F.lit(False)), raw.try_cast("long"))
 
 
+def json_long(value) -> Column:
+    """A variant from JSON as a long: a whole number, or a string of ASCII digits; anything else null."""
+    value = _col(value)
+    kind = F.schema_of_variant(value)
+    number = F.try_variant_get(value, "$", "decimal(38, 6)")
+    whole = F.when(number == F.floor(number), number.try_cast("long"))
+    return F.when(kind == "STRING", digits_to_long(F.try_variant_get(value, "$", "string"))).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), whole)
+
+
+def json_text(value) -> Column:
+    """A variant from JSON as text: a string or a number; objects, arrays and booleans give null."""
+    value = _col(value)
+    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "string"))
+
+
 def gender_label(code) -> Column:
     """'m' is male, 'f' female; anything else, null included, is other."""
     code = _col(code)

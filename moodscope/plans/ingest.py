@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import detail_url, digits_to_long, normalize_site_time, strip_markup
+from ..functions.text import detail_url, json_long, normalize_site_time, strip_markup
 from ..operators import dedup
 from ..sources import responses as rs
 from ..sources import wire
@@ -74,14 +74,14 @@ def search_candidates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
     m = "m"
     candidates = cards.select(
         "topic_id", F.col(f"{m}.id").alias("article_id"), F.col(f"{m}.mid").alias("mid"),
-        digits_to_long(F.col(f"{m}.user.id")).alias("user_id"),
-        digits_to_long(F.col(f"{m}.attitudes_count")).alias("attitudes_count"),
+        json_long(f"{m}.user.id").alias("user_id"),
+        json_long(f"{m}.attitudes_count").alias("attitudes_count"),
         F.col(f"{m}.created_at").alias("article_created_at"),
-        digits_to_long(F.col(f"{m}.comments_count")).alias("comments_count"),
-        digits_to_long(F.col(f"{m}.reposts_count")).alias("reposts_count"),
+        json_long(f"{m}.comments_count").alias("comments_count"),
+        json_long(f"{m}.reposts_count").alias("reposts_count"),
         strip_markup(F.col(f"{m}.text")).alias("text"),
         detail_url(F.col(f"{m}.id")).alias("page_url"),
-        digits_to_long(F.col(f"{m}.user.followers_count")).alias("followers_count"),
+        json_long(f"{m}.user.followers_count").alias("followers_count"),
         F.struct(*rs.user_fields(f"{m}.user")).alias("author"),
         F.struct("fetched_at", "fetch_id", "card_index").alias("_order"),
     ).where(F.col("article_id").isNotNull())
@@ -110,10 +110,10 @@ def comment_candidates(spark: SparkSession, base: str) -> tuple[DataFrame, DataF
         "topic_id", F.col("item.id").alias("comment_id"),
         F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("id")).alias("article_id"),
         normalize_site_time(F.col("item.created_at")).alias("created_at"),
-        digits_to_long(F.col("item.user.id")).alias("user_id"),
+        json_long("item.user.id").alias("user_id"),
         F.col("item.user.screen_name").alias("user_name"),
-        digits_to_long(F.col("item.total_number")).alias("total_number"),
-        digits_to_long(F.col("item.like_count")).alias("like_count"),
+        json_long("item.total_number").alias("total_number"),
+        json_long("item.like_count").alias("like_count"),
         strip_markup(F.col("item.text")).alias("text"),
         F.struct(*rs.user_fields("item.user")).alias("author"),
         F.struct("fetched_at", "fetch_id", "item_index").alias("_order"),
@@ -212,6 +212,23 @@ def pending_requests(spark: SparkSession, base: str, request_map: str | None = N
     return pending
 
 
+def crawl_round(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One round of the crawl: the request map after it, with what was ``added`` and what is ``pending``.
+
+    Requests still to fetch join the map, whose earlier rows and refetch flags stay. They only
+    come from fetches, topics and the map, and an added request was never fetched. So a second round over the same fetches adds nothing.
+    Writes the new map to ``<out>/url_topics.parquet``, from where the next round can read it, and the pending requests to ``<out>/queue``.
+    """
+    path = common.out_dir(spark, "crawl_round", out)
+    keys = ["url", "topic_id", "kind"]
+    before = _registrations(spark, base)
+    pending = common.write_table(unfetched_requests(spark, base), f"{path}/queue")
+    added = pending.join(before.select(*keys), keys, "left_anti").withColumns({"set_at": F.current_timestamp(), "refetch": F.lit(False)})
+    after = common.write_table(before.distinct().unionByName(added.withColumn("added", F.lit(True)), allowMissingColumns=True), f"{path}/url_topics.parquet")
+    rows = after.groupBy(*keys).agg(F.coalesce(F.bool_or("added"), F.lit(False)).alias("added"))
+    return rows.join(pending.withColumn("pending", F.lit(True)), keys, "left").select(*keys, "added", F.coalesce("pending", F.lit(False)).alias("pending"))
+
+
 def decode_wire_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Comment messages decoded to typed rows; undecodable ones written to ``<out>/rejects``."""
     path = common.out_dir(spark, "wire_comments", out)
