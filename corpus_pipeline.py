@@ -6,6 +6,7 @@ the last return documents; the last returns their token ids.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +19,34 @@ ROW = "row_number"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that a repeated task can't change it."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline-rows")
+    """``docs`` with a number for each row, a hash of its file and its place there.
+
+    Every read gives a row the same number, so no numbered copy is needed. Rows that come from no file are written to one first.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW))
+    except AnalysisException:
+        return _numbered(materialize(docs, "pipeline-rows"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Numbered ``docs`` but for the rows in ``rejected``, without the numbers."""
-    return docs.join(rejected.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    """Numbered ``docs`` but for the rows in ``rejected``, without the numbers.
+
+    The few rejected numbers are written first: Spark then knows their size, and broadcasts them instead of moving all texts.
+    """
+    return docs.join(materialize(rejected.select(ROW).distinct(), "pipeline-rejected"), ROW, "left_anti").drop(ROW)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, no letters, or a language that was not learned."""
+    """Drop documents in which no language can be told: no text, no letters, or a language that was not learned.
+
+    If no document is labelled, there is nothing to judge by, and all stay.
+    """
+    filters = language_id.learn(docs.where(~language_id.held_out()))
+    if not filters.languages:
+        return docs
     docs = _numbered(docs)
-    found = language_id.identify(docs, language_id.learn(docs.where(~language_id.held_out())), id_col=ROW)
-    return _without(docs, found.where("score = 0"))
+    return _without(docs, language_id.identify(docs, filters, id_col=ROW).where("score = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicates.near_duplicates(docs, id_col=ROW).join(docs.select(ROW, "doc_id"), ROW)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
     kept = groups.groupBy("component").agg(first.alias("first")).select(f"first.{ROW}")
-    return docs.join(kept, ROW, "left_semi").drop(ROW)
+    return _without(docs, groups.join(kept, ROW, "left_anti"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,14 +80,16 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = ROWS_PER_LANGUAGE) -> LanguageFilters:
     """Filters from labelled rows, of which about ``rows`` of each language are used.
 
-    Rows without a language are ignored. There may be up to 63 languages. The sample bounds the
+    Rows without a language are ignored; without any other, the filters know no language. There may be up to 63 languages. The sample bounds the
     number of n-grams; what reaches the driver are the filters' slots.
     """
     source = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
     sizes = {x["lang"]: x["count"] for x in source.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
-    if not 0 < len(languages) < 64:
-        raise ValueError(f"labelled rows must have 1 to 63 languages, not {len(languages)}")
+    if not languages:
+        return LanguageFilters([], np.zeros(SLOTS, np.int64), np.zeros(0))
+    if len(languages) > 63:
+        raise ValueError(f"labelled rows may have up to 63 languages, not {len(languages)}")
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, rows / sizes[name]))])
     drawn = source.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     counted = drawn.mapInArrow(_gram_rows, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
@@ -109,7 +111,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
 def identify_text(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
     """The language and its share of the corrected counts of all languages; 0 if it knows too little of the text."""
     grams = ngrams(text)
-    if not len(grams):
+    if not len(grams) or not filters.languages:
         return UNKNOWN, 0.0
     bits = np.bitwise_and.reduce([filters.slots[x] for x in slots_of(grams)])
     counts = np.array([np.count_nonzero(bits & (1 << k)) for k in range(len(filters.languages))])
@@ -130,7 +132,7 @@ def _is_known(grams: np.ndarray, found: np.ndarray, chance: float) -> bool:
 def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(id_col, lang_pred, score)``, one for each row of ``docs``.
 
-    A text that is null or has no letter is ``und`` with score 0. A text in a language that was not
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language is known. A text in a language that was not
     learned has score 0 and the language that comes nearest. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)

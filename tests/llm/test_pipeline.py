@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from moodscope.llm.tables import read
 
@@ -30,6 +32,26 @@ def test_a_leak_drops_its_own_row_only(spark, scratch):
     assert left(corpus_pipeline.drop_leaks(spark, docs, scratch)) == [(7, C), (8, A)]
 
 
+def test_every_stage_takes_an_empty_table(spark, sf001, scratch):
+    spark.createDataFrame([(1, B)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [(1, A)]).where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, scratch).collect() == []
+
+
+def test_unlabelled_documents_stay(spark, scratch):
+    docs = documents(spark, [(1, A), (2, "")]).withColumn("lang", F.lit(None).cast("string"))
+    assert left(corpus_pipeline.keep_identified(spark, docs, scratch)) == [(1, A), (2, "")]
+
+
+def test_stages_read_files_without_a_copy(spark, scratch):
+    documents(spark, [(5, A), (3, A), (3, A), (7, C)]).repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    docs = read(spark, scratch, "documents")
+    numbers = lambda: sorted(r[0] for r in corpus_pipeline._numbered(docs).select(corpus_pipeline.ROW).collect())
+    assert len(set(numbers())) == 4 and numbers() == numbers()
+    assert left(corpus_pipeline.drop_near_duplicates(spark, docs, scratch)) == [(3, A), (7, C)]
+
+
 def test_an_unknown_language_drops_its_own_row_only(spark, sf001):
     docs = read(spark, sf001, "documents").where("text IS NOT NULL AND doc_id IS NOT NULL")
     rng = random.Random(1)
