@@ -29,7 +29,7 @@ from .tables import materialize, read
 #: Words of an edge, the longest phrase.
 LONGEST = 4
 #: Characters worked on at once; a longer text is worked on alone.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 #: What a piece ends with, and what parts its words; other bytes stand for themselves, A-Z for a-z.
 PIECE_ENDS, BLANK = b".,;:!?\n\x0b\x0c\r", b" "
 
