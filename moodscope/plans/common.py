@@ -22,7 +22,9 @@ def lexicon_of(spark: SparkSession, base: str) -> lexicon.Lexicon:
 
 
 def parsed_corpus(spark: SparkSession, base: str) -> DataFrame:
-    return corpus.parse_labeled_corpus(table(spark, base, "corpus_lines").repartition("line_no"))
+    """The labelled corpus, dealt out to all cores: Spark would merge partitions whose number isn't named."""
+    cores = spark.sparkContext.defaultParallelism
+    return corpus.parse_labeled_corpus(table(spark, base, "corpus_lines").repartition(cores, "line_no"))
 
 
 def filtered_corpus(spark: SparkSession, base: str) -> DataFrame:
