@@ -32,21 +32,24 @@ def unescape(text: Column) -> Column:
 
 
 def tokens_of(text: Column) -> Column:
-    """An estimate of a turn's tokens: words, marks, and three for the turn itself."""
-    return (F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")) + 3).cast("long")
+    """An estimate of a turn's tokens: words, marks, each Chinese or Japanese character, and three for the turn itself."""
+    return (F.regexp_count(text, F.lit(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+|[^\p{L}\p{N}\s]")) + 3).cast("long")
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """``turns`` with ``place`` in their conversation and running sums ``start`` and ``end`` of tokens."""
+    """``turns`` with ``place`` in their conversation, running sums ``start`` and ``end`` of tokens, and the ``system`` turn's tokens.
+
+    A conversation's first turn is its system turn if its role says so; without one, ``system`` is 0.
+    """
     order = ["turn", "role", "text"]
     within = W.partitionBy("conv", "part").orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
     earlier = W.partitionBy("conv").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     rows = turns.withColumn("part", F.floor(F.col("turn") / PART)).withColumns({"n": F.count("*").over(within), "sum": F.sum("tokens").over(within)})
-    sums = (turns.groupBy("conv", F.floor(F.col("turn") / PART).alias("part")).agg(F.count("*").alias("rows"), F.sum("tokens").alias("total"))
-            .select("conv", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")))
+    sums = (turns.groupBy("conv", F.floor(F.col("turn") / PART).alias("part")).agg(F.count("*").alias("rows"), F.sum("tokens").alias("total"), F.min_by(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0), F.struct(*order)).alias("lead"))
+            .select("conv", "part", F.first("lead").over(W.partitionBy("conv").orderBy("part")).alias("system"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")))
     both = rows.join(sums, (rows.conv == sums.conv) & rows.part.eqNullSafe(sums.part)).drop(sums.conv, sums.part)
     end = F.col("before") + F.col("sum")
-    return both.select("conv", *order, "tokens", (F.col("rows_before") + F.col("n")).alias("place"), (end - F.col("tokens")).alias("start"), end.alias("end"))
+    return both.select("conv", *order, "tokens", "system", (F.col("rows_before") + F.col("n")).alias("place"), (end - F.col("tokens")).alias("start"), end.alias("end"))
 
 
 def format_windows(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
@@ -56,16 +59,16 @@ def format_windows(conversations: DataFrame, conv_col: str = "conv_id", turn_col
     ``repeated`` is the number of turns at the front that earlier windows have had, and
     ``targets`` are the characters (end exclusive) to learn. Turns stand by turn number, then role
     and text. A null turn number comes first; a null role or text is an empty one; repeated rows
-    are turns of their own; rows without a conversation are dropped. A turn too long for the
-    budget has a window for itself. Other columns are ignored.
+    are turns of their own; rows without a conversation are dropped. A window with several new turns
+    keeps to the budget, by the estimate of ``tokens_of``; a turn too long for it has a window for itself. Other columns are ignored.
     """
     turns = conversations.select(F.col(conv_col).alias("conv"), F.coalesce(F.col(turn_col).cast("long"), F.lit(-(2**62))).alias("turn"),
                                  F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text")).where("conv IS NOT NULL")
     placed = _placed(turns.withColumn("tokens", tokens_of(F.col("text"))))
     # A window takes the turns that end in the same stretch of tokens. Its first may have begun
     # earlier; if it is long, it stays alone. So a window's new turns fit in 4/3 of a stretch.
-    fresh = budget - history
-    stretch = 3 * fresh // 4
+    fresh = F.greatest(budget - history - F.col("system"), F.lit(1))
+    stretch = F.greatest(F.floor(3 * fresh / 4), F.lit(1))
     number = F.floor((F.col("end") - 1) / stretch)
     alone = (F.col("start") < number * stretch) & (F.col("tokens") > fresh - stretch)
     rows = materialize(placed.withColumn("window", 2 * number + F.when(alone, 0).otherwise(1)), "chat-turns")

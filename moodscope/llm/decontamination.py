@@ -3,7 +3,7 @@
 Seeds are windows of words of which fixed masks ignore some positions, so a replaced word spoils
 few of them. Seeds that open like one of the benchmark's are joined with those; around each hit the
 passage is compared word by word. The two masks hit every stretch of 13 words in which any two
-were replaced.
+were replaced. An item too short for a mask is its own seed: it is found where it stands verbatim.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from .tables import read
 MASKS = [(0, 1, 3, 4, 5, 6), (0, 1, 2, 3, 7, 8)]
 #: So many words in a row must agree to this percentage; a shorter item counts as a whole.
 STRETCH, PERCENT = 13, 80
-#: Benchmark seeds are broadcast up to this number (16 bytes and an item's words each), else shuffled.
+#: Benchmark seeds are broadcast up to this number (three numbers each), else shuffled.
 BROADCAST_SEEDS = 200_000
 #: Size of the table that tells which pairs of words may open a seed of the benchmark; the join decides.
 FILTER_BITS = 1 << 21
@@ -30,29 +30,38 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda x: F.xxhash64(x))
 
 
-def _seed(words: str, number: int, at: Column) -> Column:
-    return F.xxhash64(F.lit(number), *[F.get(F.col(words), at + x) for x in MASKS[number]])
-
-
-def _starts(words: str) -> Column:
+def _starts(words: str, masks: list[tuple[int, ...]]) -> Column:
     """Places at which the shortest mask fits; beyond the end, further words count as null."""
-    last = F.size(words) - 1 - min(mask[-1] for mask in MASKS)
+    last = F.size(words) - 1 - min(mask[-1] for mask in masks)
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _seeds(words: str, starts: Column) -> Column:
-    """The seeds of a text at ``starts`` as ``(at, seed)``."""
-    return F.flatten(F.transform(starts, lambda at: F.array(*[F.struct(at.alias("at"), _seed(words, k, at).alias("seed")) for k in range(len(MASKS))])))
+def _seeds(words: str, starts: Column, masks: list[tuple[int, ...]]) -> Column:
+    """The seeds of a text at ``starts`` as ``(at, seed)``; each mask's last position tells its seeds from others."""
+    seed = lambda mask, at: F.xxhash64(F.lit(mask[-1]), *[F.get(F.col(words), at + x) for x in mask])
+    return F.flatten(F.transform(starts, lambda at: F.array(*[F.struct(at.alias("at"), seed(mask, at).alias("seed")) for mask in masks])))
+
+
+def _short_masks(items: DataFrame) -> list[tuple[int, ...]]:
+    """For each number of words that is too small for ``MASKS`` and that an item has: all its positions."""
+    sizes = items.select(F.size("item_words").alias("size")).where(F.col("size") <= min(mask[-1] for mask in MASKS)).distinct().collect()
+    return sorted(tuple(range(x["size"])) for x in sizes)
+
+
+def _opening(words: str, at: Column, length: int = 2) -> Column:
+    """A hash of the two words that every mask begins with, or of the only one of an item."""
+    return F.xxhash64(*[F.get(words, at + k) for k in range(length)])
 
 
-def _opening(words: str, at: Column) -> Column:
-    """A hash of the two words that every mask begins with."""
-    return F.xxhash64(F.get(words, at), F.get(words, at + 1))
+def _item_starts() -> Column:
+    """Where an item's seeds begin: at its first word only, if it is too short for ``MASKS``."""
+    places = _starts("item_words", MASKS)
+    return F.when(F.size(places) > 0, places).otherwise(F.array(F.lit(0)))
 
 
 def _opens_item(items: DataFrame):
     """A test that every opening in ``items`` passes, and few others: its bit in a table of ``FILTER_BITS``."""
-    opening = items.select("item_words", F.explode(_starts("item_words")).alias("at")).select(_opening("item_words", F.col("at")).alias("hash"))
+    opening = items.select("item_words", F.explode(_item_starts()).alias("at")).select(_opening("item_words", F.col("at")).alias("hash"))
     place = lambda x: F.pmod(F.shiftright(x, 6), F.lit(FILTER_BITS // 64)).cast("int")
     bit = lambda x: x.bitwiseAND(F.lit(63)).cast("int")
     table = [0] * (FILTER_BITS // 64)
@@ -76,21 +85,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item is found where ``STRETCH`` aligned words agree to ``PERCENT`` percent. ``first_word`` is
     where it would begin in the text and ``words_found`` how many of its words stand in their
-    places. Texts that are null or have no words match nothing, nor do
-    items of fewer words than the shorter mask spans. Repeated rows of a text
-    or an item give one row; other columns are ignored.
+    places. Items of up to 6 words are found verbatim only. Texts and items that are null or have no words match nothing.
+    Repeated rows of a text or an item give one row; other columns are ignored.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words"))
-             .where(F.size("item_words") > 0).distinct())
-    known = items.select("item", "item_words", F.explode(_seeds("item_words", _starts("item_words"))).alias("of")).select("item", "item_words", F.col("of.at").alias("item_at"), F.col("of.seed").alias("seed"))
+             .where(F.size("item_words") > 0).distinct().withColumn("number", F.xxhash64("item", "item_words")))
+    short = _short_masks(items)
+    seeds = _seeds("item_words", _item_starts(), MASKS)
+    for mask in short:
+        seeds = F.when(F.size("item_words") == len(mask), _seeds("item_words", _item_starts(), [mask])).otherwise(seeds)
+    known = items.select("number", F.explode(seeds).alias("of")).select("number", F.col("of.at").alias("item_at"), F.col("of.seed").alias("seed"))
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     opens = _opens_item(items)
     texts = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
-    starts = F.filter(_starts("words"), lambda at: opens(_opening("words", at)))
+    opened = lambda at: opens(_opening("words", at)) | opens(_opening("words", at, 1)) if (0,) in short else opens(_opening("words", at))
+    starts = F.filter(_starts("words", MASKS + short), opened)
     # explode_outer: a plain explode would have the optimizer compute the seeds twice, once to filter.
-    hits = (texts.select("id", "words", F.explode_outer(_seeds("words", starts)).alias("of")).select("id", "words", F.col("of.at").alias("at"), F.col("of.seed").alias("seed"))
-            .join(known, "seed").select("id", "item", "words", "item_words", (F.col("at") - F.col("item_at")).alias("first_word")))
+    hits = (texts.select("id", "words", F.explode_outer(_seeds("words", starts, MASKS + short)).alias("of")).select("id", "words", F.col("of.at").alias("at"), F.col("of.seed").alias("seed"))
+            .join(known, "seed").join(items, "number").select("id", "item", "words", "item_words", (F.col("at") - F.col("item_at")).alias("first_word")))
     place = F.sequence(F.lit(0), F.size("item_words") - 1)
     same = F.transform(place, lambda x: F.when((x + F.col("first_word") >= 0) & (F.get("words", F.greatest(x + F.col("first_word"), F.lit(0))) == F.get("item_words", x)), 1).otherwise(0))
     size = F.least("size", F.lit(STRETCH))

@@ -22,6 +22,8 @@ from .tables import read
 
 SIZES = (3, 5)
 SLOTS, HASHES = 1 << 20, 3
+#: Languages whose bits fit in one table of slots; more languages take further tables.
+PLANE = 63
 #: About as many labelled rows of each language are learned from.
 ROWS_PER_LANGUAGE = 3_000
 #: An n-gram is typical of a language if it is in at least two texts of it, and as frequent there as
@@ -37,7 +39,7 @@ LEAST_KNOWN, LEAST_DEVIATIONS = 0.3, 5
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    slots: np.ndarray  # a bit for each language
+    slots: np.ndarray  # tables of slots, each with a bit for each of its languages
     chance: np.ndarray  # by language: that its filter has an n-gram which was never added
 
 
@@ -80,31 +82,34 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = ROWS_PER_LANGUAGE) -> LanguageFilters:
     """Filters from labelled rows, of which about ``rows`` of each language are used.
 
-    Rows without a language are ignored; without any other, the filters know no language. There may be up to 63 languages. The sample bounds the
+    Rows without a language are ignored; without any other, the filters know no language. The sample bounds the
     number of n-grams; what reaches the driver are the filters' slots.
     """
     source = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
     sizes = {x["lang"]: x["count"] for x in source.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     if not languages:
-        return LanguageFilters([], np.zeros(SLOTS, np.int64), np.zeros(0))
-    if len(languages) > 63:
-        raise ValueError(f"labelled rows may have up to 63 languages, not {len(languages)}")
+        return LanguageFilters([], np.zeros((0, SLOTS), np.int64), np.zeros(0))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, rows / sizes[name]))])
     drawn = source.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     counted = drawn.mapInArrow(_gram_rows, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
     number = F.create_map(*[F.lit(x) for k, name in enumerate(languages) for x in (name, k)])
     rate = F.col("texts") / F.create_map(*[F.lit(x) for name in languages for x in (name, float(min(sizes[name], rows)))])[F.col("lang")]
+    planes = -(-len(languages) // PLANE)
+
+    def bits_of(plane: int):
+        chosen = F.filter("of", lambda x: (x["texts"] > 1) & (x["rate"] >= TYPICAL_SHARE * F.col("top")) & (F.floor(number[x["lang"]] / PLANE) == plane))
+        return F.aggregate(chosen, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), number[x["lang"]] % PLANE)))
+
     typical = (counted.withColumn("rate", rate).groupBy("gram")
                .agg(F.max("rate").alias("top"), F.collect_list(F.struct("lang", "rate", "texts")).alias("of"))
-               .select("gram", F.aggregate(F.filter("of", lambda x: (x["texts"] > 1) & (x["rate"] >= TYPICAL_SHARE * F.col("top"))), F.lit(0).cast("long"),
-                                           lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), number[x["lang"]]))).alias("bits"))
+               .select("gram", F.posexplode(F.array(*map(bits_of, range(planes)))).alias("plane", "bits"))
                .where("bits != 0"))
     places = F.array(*[F.shiftright("gram", 20 * k).bitwiseAND(F.lit(SLOTS - 1)) for k in range(HASHES)])
-    filled = typical.select(F.explode(places).alias("slot"), "bits").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
-    slots = np.zeros(SLOTS, np.int64)
-    slots[filled["slot"].to_numpy(np.int64)] = filled["bits"]
-    load = np.array([((slots >> k) & 1).mean() for k in range(len(languages))])
+    filled = typical.select("plane", F.explode(places).alias("slot"), "bits").groupBy("plane", "slot").agg(F.bit_or("bits").alias("bits")).toPandas()
+    slots = np.zeros((planes, SLOTS), np.int64)
+    slots[filled["plane"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["bits"]
+    load = np.array([((slots[k // PLANE] >> k % PLANE) & 1).mean() for k in range(len(languages))])
     return LanguageFilters(languages, slots, load ** HASHES)
 
 
@@ -113,11 +118,13 @@ def identify_text(text: str | None, filters: LanguageFilters) -> tuple[str, floa
     grams = ngrams(text)
     if not len(grams) or not filters.languages:
         return UNKNOWN, 0.0
-    bits = np.bitwise_and.reduce([filters.slots[x] for x in slots_of(grams)])
-    counts = np.array([np.count_nonzero(bits & (1 << k)) for k in range(len(filters.languages))])
+    places = slots_of(grams)
+    bits = [np.bitwise_and.reduce([plane[x] for x in places]) for plane in filters.slots]
+    has = lambda k: bits[k // PLANE] & (1 << k % PLANE)
+    counts = np.array([np.count_nonzero(has(k)) for k in range(len(filters.languages))])
     real = np.maximum((counts - len(grams) * filters.chance) / (1 - filters.chance), 0)
     best = int(real.argmax())
-    return filters.languages[best], float(real[best] / real.sum()) if _is_known(grams, bits & (1 << best) != 0, filters.chance[best]) else 0.0
+    return filters.languages[best], float(real[best] / real.sum()) if _is_known(grams, has(best) != 0, filters.chance[best]) else 0.0
 
 
 def _is_known(grams: np.ndarray, found: np.ndarray, chance: float) -> bool:

@@ -1,7 +1,7 @@
 """Find secrets in texts: by pattern, and by how random a string looks.
 
 Two character models, one of random strings and one of ordinary identifiers, give the chance of
-each character after the one before. A long string of letters and digits is a secret if the
+each character after the one before. A string of 16 characters or more is a secret if the
 random model explains it better by a set log-likelihood ratio. Everything is a DataFrame
 expression: a string's score is a sum of lookups in a small constant table.
 """
@@ -22,13 +22,15 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}+", 0, 32),
 }
-#: Strings that the models judge: long, unbroken, with a letter and a digit. Only texts with a long string are searched.
-RANDOM, LONG = "random", r"[A-Za-z0-9+/_=-]{20,}+"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])" + LONG
+#: Strings that the models judge: long, unbroken, with a letter. Only texts with a long string are searched.
+RANDOM, LONG = "random", r"[A-Za-z0-9+/_=-]{16,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])" + LONG
 KINDS = [*PATTERNS, RANDOM]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least mean log-likelihood ratio of a secret, for each pair of characters.
 LEAST_RATIO = 0.5
+#: Least number of different characters; rulers and stretched words have fewer.
+LEAST_DISTINCT = 6
 #: About as many texts are learned from.
 LEARNED_ROWS = 2_000
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
@@ -96,7 +98,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", o
 
     def looks_random(x: Column) -> Column:
         total = F.aggregate(F.sequence(F.lit(1), F.length(x) - 1), F.lit(0.0), lambda sum_, at: sum_ + F.get(table, _pair(x, at)))
-        return total >= LEAST_RATIO * (F.length(x) - 1)
+        return (F.size(F.array_distinct(F.split(x, ""))) >= LEAST_DISTINCT) & (total >= LEAST_RATIO * (F.length(x) - 1))
 
     judged = F.when(text.rlike(LONG), _spans(text, RANDOM, CANDIDATE, 0, looks_random)).otherwise(none)
     known, more = f"{out}_by_pattern", f"{out}_by_model"

@@ -43,3 +43,18 @@ def test_windows_keep_the_budget_and_can_be_read_back(spark):
     assert learned == [text for conv, _, role, text in turns if conv == 1 and role == "assistant"]
     assert len(read[1]) > 3 and all(row.text.startswith("<|start|>system<|message|>be kind<|end|>") for row in read[1])
     assert any(row.repeated > 1 for row in read[1])
+
+
+def test_no_window_of_several_new_turns_is_over_budget(spark):
+    # Made-up turns: a long system turn, one over the whole budget, and Chinese text without blanks.
+    turns = [(1, 0, "system", "rule " * 60)] + [(1, k, "assistant" if k % 2 else "user", "word " * (k % 23)) for k in range(1, 80)]
+    turns += [(2, 0, "system", "rule " * 150)] + [(2, k, "user", "word") for k in range(1, 9)]
+    turns += [(3, k, "user", "\u4f60\u597d" * (k % 13)) for k in range(60)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    tokens = lambda text: (len(text) if text[:1] == "\u4f60" else len(text.split())) + 3
+    windows = chat_format.format_windows(frame, budget=120, history=30).collect()
+    for row in windows:
+        said = [x.split("<|message|>")[1] for x in row.text.split("<|end|>")[:-1]]
+        assert sum(map(tokens, said)) <= 120 or len(said) - row.repeated == 1
+    assert sum(row.text.count("<|end|>") - row.repeated for row in windows) == len(turns)
+    assert chat_format.format_windows(frame.where("false")).collect() == []
