@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.highlight import highlight_col
 from ..sources.lexicon import Lexicon
+from .ranking import spread_ranks
 from .text import index_tokens
 
 K1 = 1.2
@@ -81,8 +82,7 @@ def bm25_scores(terms: DataFrame, index: DataFrame, lengths: DataFrame) -> DataF
 def search_rank(scores: DataFrame) -> DataFrame:
     """Rank per request by score rounded to 6 places, descending, then post id."""
     rounded = scores.withColumn("score", F.round("score", 6))
-    order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("article_id"))
-    return rounded.select("request_id", "article_id", "score", F.row_number().over(order).cast("int").alias("rank"))
+    return spread_ranks(rounded, "request_id", [F.desc("score"), F.asc("article_id")]).select("request_id", "article_id", "score", "rank")
 
 
 def page_rank(scores: DataFrame, requests: DataFrame) -> DataFrame:
@@ -102,9 +102,8 @@ def page_rank(scores: DataFrame, requests: DataFrame) -> DataFrame:
 def search_by_likes(matches: DataFrame, posts: DataFrame) -> DataFrame:
     """Matches ordered by likes (nulls last), then post id."""
     liked = matches.join(posts.select("topic_id", "article_id", "attitudes_count"), ["topic_id", "article_id"], "left")
-    order = Window.partitionBy("request_id").orderBy(F.desc_nulls_last("attitudes_count"), F.asc("article_id"))
-    return liked.select("request_id", "article_id", "attitudes_count",
-                        F.row_number().over(order).cast("int").alias("rank"))
+    return spread_ranks(liked, "request_id", [F.desc_nulls_last("attitudes_count"), F.asc("article_id")]).select(
+        "request_id", "article_id", "attitudes_count", "rank")
 
 
 PAGE_FIELDS = ["user_id", "attitudes_count", "comments_count", "reposts_count", "article_created_at",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dedup, keywords, metrics, model
+from ..operators import dedup, keywords, metrics, model, text
+from ..session import run_dir
 from ..sources.tables import read_if_present
-from . import audience, common, polarity
+from . import audience, common, ingest, polarity
 
 
 class Snapshots:
@@ -37,6 +38,10 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.root}/{version or self.versions()[-1]}/{name}")
 
 
+def _new_version(spark: SparkSession) -> str:
+    return str(spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0])
+
+
 def rescore_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Judge the whole comment archive by a retrained model; comments by topic, old class and new class.
 
@@ -54,7 +59,7 @@ def rescore_archive(spark: SparkSession, base: str, out: str | None = None) -> D
     supplied = common.training_rows(spark, base, lex)
     fitted = model.fit_polarity_model(model.training_set(supplied, model.pseudo_labels(archive)))
     old = archive.withColumn("old_polarity", F.col("polarity")).drop("prediction", "margin", "polarity")
-    version = str(spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0])
+    version = _new_version(spark)
     store.save(version, archive=model.score(old, fitted))
     rescored = store.read("archive", version)
     store.save(version, hourly=metrics.hourly_polarity(rescored))
@@ -85,6 +90,33 @@ def topic_backfill(spark: SparkSession, base: str, out: str | None = None) -> Da
     return matched.join(counts, ["topic_id", "article_id"], "left").select("topic_id", "article_id", F.coalesce("comments", F.lit(0)).cast("long").alias("comments"))
 
 
+def recover_missed_comments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Find comments that archived fetches hold but the feed never delivered, and correct the hourly polarity by them.
+
+    ``recovered`` tells how many of an hour's comments were missed. Recovered comments and unusable
+    fetches are stored below ``out``, each once however often this runs; the corrected hours become a new version, which readers see when it is complete.
+    """
+    path = common.out_dir(spark, "recovery", out)
+    lex = common.lexicon_of(spark, base)
+    fitted = common.fit_corpus_model(spark, base, lex)
+    scored = lambda rows: model.score(rows.withColumn("tokens", text.content_tokens("text", lex)), fitted)
+    delivered = common.table(spark, base, "comment_feed").select(*dedup.COMMENT_KEY)
+    missed = ingest.comment_records(spark, base).drop("author").join(delivered, dedup.COMMENT_KEY, "left_anti")
+    missed = common.write_table(scored(missed), run_dir(spark, "missed_comments"))
+    _file(spark, missed, f"{path}/comments", dedup.COMMENT_KEY)
+    _file(spark, ingest.comment_candidates(spark, base)[2].distinct(), f"{path}/rejects", ["fetch_id"])
+
+    counted = ["topic_id", "created_at", "polarity"]
+    both = (scored(common.comments(spark, base, ["created_at", "text"])).select(*counted, F.lit(0).alias("missed"))
+            .union(missed.select(*counted, F.lit(1))).where("created_at IS NOT NULL"))
+    hours = both.groupBy("topic_id", F.date_trunc("hour", "created_at").alias("hour")).agg(
+        *[F.count_if(F.col("polarity") == k).alias(name) for k, name in enumerate(("negative", "positive", "neutral"))], F.sum("missed").alias("recovered"))
+    store, version = Snapshots(spark, f"{path}/hours"), _new_version(spark)
+    store.save(version, hourly=hours)
+    store.publish(version)
+    return store.read("hourly", version)
+
+
 def _file(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose key isn't stored at ``path`` yet."""
     stored = read_if_present(spark, path)

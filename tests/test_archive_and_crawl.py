@@ -83,3 +83,16 @@ def test_pages_flatten_to_posts_comments_and_profiles(spark):
     (comment,) = responses.flatten_comments(fetches).collect()
     assert (comment.comment_id, comment.article_id, str(comment.created_at), comment.user_id, comment.total_number, comment.like_count, comment.text) == ("77", "1", "2026-03-07 09:15:09", 9, None, 6, "hi 1<2")
     assert rows(responses.extract_users(fetches)) == [(0, "post", 1, 9, "n", None, 12, -1, "f"), (1, "comment", 0, 9, "n", None, 12, -1, "f")]
+
+
+def test_missed_comments_are_recovered_once(spark, sf0001, scratch):
+    first = {(r.topic_id, r.hour): r for r in archive.recover_missed_comments(spark, sf0001, out=f"{scratch}/recovery").collect()}
+    delivered = {(r.topic_id, r.hour): r.negative + r.positive + r.neutral for r in polarity.hourly_polarity(spark, sf0001).collect()}
+    assert set(delivered) <= set(first) and sum(r.recovered for r in first.values()) > 0
+    for key, r in first.items():
+        assert r.negative + r.positive + r.neutral - r.recovered == delivered.get(key, 0)
+    stored = lambda: [spark.read.parquet(f"{scratch}/recovery/{x}").count() for x in ("comments", "rejects")]
+    before = stored()
+    again = archive.recover_missed_comments(spark, sf0001, out=f"{scratch}/recovery").collect()
+    assert {(r.topic_id, r.hour): r for r in again} == first
+    assert stored() == before
