@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 # Java pattern pieces: a Han character, and a letter or digit that is not Han.
 _HAN = r"\p{IsHan}"
 _OTHER_RUN = r"[[\p{L}\p{N}]&&[^\p{IsHan}]]+"
+# Java tries the branches of a choice one after another; longer choices are split by ranges.
+_FEW_BRANCHES = 4
 
 _PY_HAN_WORD = regex.compile(r"^\p{Han}+$")
 _PY_RUNS = regex.compile(r"(\p{Han}+)|((?:(?!\p{Han})[\p{L}\p{N}])+)")
@@ -61,28 +63,32 @@ def _trie(words):
 
 
 def _render(node) -> str:
-    parts = []
-    for ch in sorted(k for k in node if k):
+    """Regex of the words below ``node``; a look at the next character's range halves the branches to try."""
+    def branch(ch: str) -> str:
         child = node[ch]
-        kids = [k for k in child if k]
-        if not kids:
-            parts.append(ch)
-            continue
-        tail = _render(child)
-        parts.append(ch + "(?:" + tail + ")" + ("?" if "" in child else ""))
-    return "|".join(parts)
+        if not any(child):
+            return ch
+        return ch + "(?:" + _render(child) + ")" + ("?" if "" in child else "")
+
+    def choice(chars: list[str]) -> str:
+        if len(chars) <= _FEW_BRANCHES:
+            return "|".join(map(branch, chars))
+        half = len(chars) // 2
+        return "|".join(_within(part) + "(?:" + choice(part) + ")" for part in (chars[:half], chars[half:]))
+
+    return choice(sorted(filter(None, node)))
+
+
+def _within(chars: list[str]) -> str:
+    """Look whether the next character is between the first and the last of ``chars``."""
+    return "(?=[" + (chars[0] if len(chars) == 1 else f"{chars[0]}-{chars[-1]}") + "])"
 
 
 def longest_match_pattern(words) -> str:
     """Java regex whose left-to-right matches are the longest-match tokens."""
     lex = han_words(words)
-    pieces = []
-    if lex:
-        firsts = "".join(sorted({w[0] for w in lex}))
-        pieces.append("(?=[" + firsts + "])(?:" + _render(_trie(lex)) + ")")
-    pieces.append(_HAN)
-    pieces.append(_OTHER_RUN)
-    return "|".join(pieces)
+    pieces = [_within(sorted({w[0] for w in lex})) + "(?:" + _render(_trie(lex)) + ")"] if lex else []
+    return "|".join([*pieces, _HAN, _OTHER_RUN])
 
 
 def tokenize_col(text, words) -> Column:

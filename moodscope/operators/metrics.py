@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import gender_label, hour_label, hour_of
+from ..functions.text import computed_once, gender_label, hour_label, hour_of
 
 TREND_HOURS = 12
 TOP_FOLLOWERS = 10
@@ -102,7 +102,8 @@ def series_rows(chart: DataFrame) -> DataFrame:
 def word_counts(tokens: DataFrame) -> DataFrame:
     """Occurrences of each word per topic; repeats count; no cut-off."""
     return (
-        tokens.select("topic_id", F.explode("tokens").alias("word"))
+        tokens.select("topic_id", computed_once("tokens").alias("tokens"))
+        .select("topic_id", F.explode("tokens").alias("word"))
         .groupBy("topic_id", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -111,7 +112,8 @@ def word_counts(tokens: DataFrame) -> DataFrame:
 def words_by_polarity(scored: DataFrame) -> DataFrame:
     """Occurrences of each word per topic in negative, positive and neutral comments; repeats count."""
     return (
-        scored.select("topic_id", "polarity", F.explode("tokens").alias("word"))
+        scored.select("topic_id", "polarity", computed_once("tokens").alias("tokens"))
+        .select("topic_id", "polarity", F.explode("tokens").alias("word"))
         .groupBy("topic_id", "word")
         .agg(F.count_if(F.col("polarity") == 0).alias("negative"),
              F.count_if(F.col("polarity") == 1).alias("positive"),

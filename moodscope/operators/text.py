@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.segment import fine_tokenize_col, tokenize_col
-from ..functions.text import REPOST_MARKER, clean_cjk, meaningful_length
+from ..functions.text import REPOST_MARKER, clean_cjk, computed_once, meaningful_length
 from ..sources.lexicon import Lexicon
 
 
@@ -16,8 +16,7 @@ def without_stopwords(tokens, stop_words) -> Column:
     stops = sorted(set(stop_words))
     if not stops:
         return col
-    stop_array = F.array(*[F.lit(w) for w in stops])
-    return F.filter(col, lambda t: ~F.array_contains(stop_array, t))
+    return F.filter(col, lambda t: ~t.isin(stops))
 
 
 def tokenize(df: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -47,7 +46,7 @@ def index_tokens(text, lexicon: Lexicon) -> Column:
 
 
 def clean_corpus(parsed: DataFrame) -> DataFrame:
-    return parsed.select("line_no", "label", clean_cjk("text").alias("text"))
+    return parsed.select("line_no", "label", computed_once(clean_cjk("text")).alias("text"))
 
 
 def filter_corpus(cleaned: DataFrame) -> DataFrame:
@@ -59,6 +58,6 @@ def training_rows(filtered: DataFrame, lexicon: Lexicon, min_tokens: int = 2) ->
     """Segmented, stop-word-free corpus rows with at least ``min_tokens`` tokens."""
     tokens = without_stopwords(tokenize_col("text", lexicon.words), lexicon.stop_words)
     return (
-        filtered.select("line_no", "label", tokens.alias("tokens"))
+        filtered.select("line_no", "label", computed_once(tokens).alias("tokens"))
         .where(F.size("tokens") >= min_tokens)
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from moodscope.functions.segment import fine_tokens, longest_match_pattern, tokenize_col
 from moodscope.functions.text import clean_cjk, meaningful_length, normalize_site_time, strip_markup
-from moodscope.operators.text import without_stopwords
+from moodscope.operators.text import clean_corpus, filter_corpus, training_rows, without_stopwords
+from moodscope.sources.lexicon import Lexicon
 
 
 def _one(spark, value, expr):
@@ -75,3 +77,21 @@ def test_fine_tokens_emit_overlaps_and_uncovered_chars():
 def test_stopwords_keep_order_and_repeats(spark):
     df = spark.createDataFrame([(["bus", "the", "bus", "a"],)], "t array<string>")
     assert df.select(without_stopwords("t", ["the", "a"]).alias("r")).first()["r"] == ["bus", "bus"]
+
+
+def test_large_dictionary_is_searched_by_ranges(spark):
+    """No choice has many branches, as each would be tried for every character of every text."""
+    firsts = [chr(0x4E00 + 7 * k) for k in range(2000)]
+    words = [x + "车" for x in firsts] + [x + "车站" for x in firsts[::2]] + ["\U00020000车"]
+    assert not re.search(r"(?:[一-鿿](?:\(\?:[^()]*\)\??)?\|){4}", longest_match_pattern(words))
+    text = f"{firsts[0]}车站{firsts[1]}车站{firsts[-1]}车{firsts[999]}好\U00020000车"
+    got = _one(spark, text, lambda c: tokenize_col(c, words))
+    assert got == [firsts[0] + "车站", firsts[1] + "车", "站", firsts[-1] + "车", firsts[999], "好", "\U00020000车"]
+
+
+def test_filters_on_tokens_do_not_segment_again(spark):
+    lines = spark.createDataFrame([(1, 1.0, "公交车司机真好"), (2, 0.0, "好")], "line_no long, label double, text string")
+    rows = training_rows(filter_corpus(clean_corpus(lines)), Lexicon(tuple(LEX), ("真",)))
+    assert [x["tokens"] for x in rows.collect()] == [["公交车", "司机", "好"]]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
