@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import computed_once
 from ..sources.tables import read_if_present
 
 NUM_FEATURES = 262_144
@@ -136,14 +137,18 @@ def _binary_label(df: DataFrame) -> DataFrame:
         "label", F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}))
 
 
-def fit_polarity_model(idf_rows: DataFrame, nb_rows: DataFrame | None = None) -> PipelineModel:
+def fit_polarity_model(idf_rows: DataFrame, nb_rows: DataFrame | None = None, keep: bool = True) -> PipelineModel:
     """Fit hashing + IDF on ``idf_rows`` and Naive Bayes on their 0/1-labelled rows.
 
-    ``nb_rows`` defaults to ``idf_rows``; both need ``tokens`` and ``label``.
+    ``nb_rows`` defaults to ``idf_rows``; both need ``tokens`` and ``label``. ``keep`` holds the rows
+    between the passes; rows that are persisted or stored already don't need it.
     """
     same = nb_rows is None
-    idf_input = idf_rows.select("tokens", "label").persist()
-    nb_input = idf_input if same else nb_rows.select("tokens", "label").persist()
+    idf_input = idf_rows.select("tokens", "label")
+    nb_input = idf_input if same else nb_rows.select("tokens", "label")
+    if keep:
+        idf_input.persist()
+        nb_input.persist()
     tf = hashing()
     try:
         idf_model = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(tf.transform(idf_input))
@@ -151,23 +156,23 @@ def fit_polarity_model(idf_rows: DataFrame, nb_rows: DataFrame | None = None) ->
         nb_model = NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
                               labelCol="label").fit(train)
     finally:
-        idf_input.unpersist()
-        if not same:
+        if keep:
+            idf_input.unpersist()
             nb_input.unpersist()
     return PipelineModel(stages=[tf, idf_model, nb_model])
 
 
 def score(df: DataFrame, model: PipelineModel, band: float = NEUTRAL_BAND) -> DataFrame:
     """Add ``p1, margin, prediction, polarity`` from ``tokens`` (row-local, no shuffle)."""
-    out = model.transform(df)
-    raw = vector_to_array(F.col("rawPrediction"))
-    z = F.get(raw, 1) - F.get(raw, 0)
+    out = model.transform(df.withColumn("tokens", computed_once("tokens")))
+    out = out.withColumn("_raw", computed_once(vector_to_array(F.col("rawPrediction"))))
+    z = F.get("_raw", 1) - F.get("_raw", 0)
     p1 = 1.0 / (1.0 + F.exp(-z))
     scored = out.withColumn("_z", z).withColumn("p1", p1).withColumn("margin", F.abs(2.0 * F.col("p1") - 1.0))
     scored = scored.withColumn("prediction", F.when(F.col("_z") > 0, 1).otherwise(0).cast("int"))
     scored = scored.withColumn(
         "polarity", F.when(F.col("margin") < band, F.lit(2)).otherwise(F.col("prediction")).cast("int"))
-    return scored.drop("tf", "features", "rawPrediction", "probability", "_z")
+    return scored.drop("tf", "features", "rawPrediction", "probability", "_raw", "_z")
 
 
 def accuracy_report(scored: DataFrame) -> DataFrame:

@@ -61,6 +61,12 @@ def scored_archive(spark: SparkSession, base: str, lex=None, fitted=None) -> Dat
         "prediction", "margin", "polarity")
 
 
+def archived_tokens(spark: SparkSession, base: str, lex) -> DataFrame:
+    """Tokens of every comment's latest record, all that a model needs to judge the archive."""
+    latest = dedup.last_per_key(common.table(spark, base, "comment_feed"), dedup.COMMENT_KEY, [*dedup.COMMENT_KEY, "text"])
+    return latest.select(*dedup.COMMENT_KEY, text.content_tokens("text", lex).alias("tokens"))
+
+
 def upsert_scored(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the scored archive keyed by topic and comment."""
     path = common.out_dir(spark, "scored_archive", out)

@@ -120,28 +120,34 @@ def publish_model_gate(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def pseudo_labels(spark: SparkSession, base: str) -> DataFrame:
-    return model.pseudo_labels(polarity.scored_archive(spark, base))
+    lex = common.lexicon_of(spark, base)
+    return _confident(spark, base, lex, common.fit_corpus_model(spark, base, lex))
+
+
+def _confident(spark: SparkSession, base: str, lex, fitted) -> DataFrame:
+    return model.pseudo_labels(model.score(polarity.archived_tokens(spark, base, lex), fitted))
 
 
 def training_set(spark: SparkSession, base: str) -> DataFrame:
     lex = common.lexicon_of(spark, base)
     fitted = common.fit_corpus_model(spark, base, lex)
-    pseudo = model.pseudo_labels(polarity.scored_archive(spark, base, lex, fitted))
-    return model.training_set(common.training_rows(spark, base, lex), pseudo)
-
-
-def retrain_round(spark: SparkSession, base: str, store: model.ModelStore, lex, current,
-                  rejects_path: str | None = None) -> tuple[dict, object]:
-    """One self-training round against the model ``current``; returns (report, new model)."""
-    lines = common.table(spark, base, "corpus_lines")
-    if rejects_path:
-        corpus.corpus_rejects(lines).write.mode("errorifexists").parquet(rejects_path)
-    supplied = common.training_rows(spark, base, lex).withColumn("side", model.split_side()).persist()
-    archive = polarity.scored_archive(spark, base, lex, current)
-    pseudo = model.pseudo_labels(archive).persist()
+    return model.training_set(common.training_rows(spark, base, lex), _confident(spark, base, lex, fitted))
+
+
+def _supplied(spark: SparkSession, base: str, lex) -> DataFrame:
+    """The training rows with their side of the split, kept for several passes."""
+    return common.training_rows(spark, base, lex).withColumn("side", model.split_side()).persist()
+
+
+def retrain_round(store: model.ModelStore, supplied: DataFrame, archive: DataFrame, current) -> tuple[dict, object]:
+    """One self-training round against the model ``current``; returns (report, new model).
+
+    ``supplied`` holds the training rows with their ``side``, ``archive`` the tokens of all archived comments.
+    """
+    pseudo = model.pseudo_labels(model.score(archive, current)).persist()
     train = supplied.where(F.col("side") == "train").select("tokens", "label").unionByName(
         pseudo.select("tokens", "label"))
-    fitted = model.fit_polarity_model(train)
+    fitted = model.fit_polarity_model(train, keep=False)
     test = supplied.where(F.col("side") == "test")
     acc = model.accuracy_report(model.score(test, fitted)).first()
     n_corpus = supplied.count()
@@ -151,7 +157,6 @@ def retrain_round(spark: SparkSession, base: str, store: model.ModelStore, lex,
     published = model.should_publish(acc["accuracy"])
     if published:
         store.publish(version)
-    supplied.unpersist()
     pseudo.unpersist()
     report = {
         "n_corpus": n_corpus, "n_pseudo": n_pseudo, "n_train": n_corpus + n_pseudo - n_test,
@@ -171,24 +176,33 @@ def retrain_polarity_model(spark: SparkSession, base: str, out: str | None = Non
     store = model.ModelStore(spark, f"{root}/models")
     lex = common.lexicon_of(spark, base)
     current = store.load() if store.current_version() else common.fit_corpus_model(spark, base, lex)
-    report, _ = retrain_round(spark, base, store, lex, current, rejects_path=f"{root}/rejects")
+    corpus.corpus_rejects(common.table(spark, base, "corpus_lines")).write.mode("errorifexists").parquet(f"{root}/rejects")
+    supplied = _supplied(spark, base, lex)
+    report, _ = retrain_round(store, supplied, polarity.archived_tokens(spark, base, lex), current)
+    supplied.unpersist()
     keys = ["n_corpus", "n_pseudo", "n_train", "n_test", "accuracy", "majority_rate", "published"]
     return spark.createDataFrame([tuple(report[k] for k in keys)], _REPORT_SCHEMA)
 
 
 def self_training_rounds(spark: SparkSession, base: str, rounds: int = 3, out: str | None = None) -> DataFrame:
-    """Repeat retraining; each round rescoring the archive with the model then in service."""
+    """Repeat retraining; each round rescoring the archive with the model then in service.
+
+    The archive is segmented once and stored, as only its scores change between rounds.
+    """
     root = common.out_dir(spark, "self_training", out)
     store = model.ModelStore(spark, f"{root}/models")
     lex = common.lexicon_of(spark, base)
-    current = common.fit_corpus_model(spark, base, lex)
+    supplied = _supplied(spark, base, lex)
+    current = model.fit_polarity_model(supplied, keep=False)
+    archive = common.write_table(polarity.archived_tokens(spark, base, lex), f"{root}/archive")
     out_rows = []
     for i in range(1, rounds + 1):
-        report, fitted = retrain_round(spark, base, store, lex, current)
+        report, fitted = retrain_round(store, supplied, archive, current)
         if report["published"]:
             current = store.load(report["version"])
         out_rows.append((i, report["version"], report["n_corpus"], report["n_pseudo"], report["n_train"],
                          report["n_test"], report["accuracy"], report["majority_rate"], report["published"]))
+    supplied.unpersist()
     return spark.createDataFrame(
         out_rows, "round int, version string, " + _REPORT_SCHEMA)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodscope.operators import model
+from moodscope.plans import common, training
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -128,3 +129,16 @@ def test_model_store_publishes_only_when_asked(spark, small_model, scratch):
     assert store.current_version() == v1
     assert v2 != v1
     assert store.load().stages[2].theta.toArray().shape == (2, model.NUM_FEATURES)
+
+
+def test_filters_on_scores_do_not_score_again(spark, small_model):
+    texts = spark.createDataFrame([("good good",), ("bad",)], "text string").repartition(1)
+    confident = model.score(texts.withColumn("tokens", F.split("text", " ")), small_model[1]).where("margin > 0.1")
+    assert confident._jdf.queryExecution().optimizedPlan().toString().count("split(text") == 1
+
+
+def test_rounds_share_one_segmented_archive(spark, sf0001, scratch):
+    rounds = training.self_training_rounds(spark, sf0001, rounds=2, out=f"{scratch}/rounds").collect()
+    comments = common.table(spark, sf0001, "comment_feed").select("topic_id", "comment_id").distinct().count()
+    assert [x["round"] for x in rounds] == [1, 2]
+    assert spark.read.parquet(f"{scratch}/rounds/archive").count() == comments
