@@ -6,20 +6,29 @@ lengths ``(topic_id, article_id, dl)``. A table of search requests is served
 in one pass: request terms join postings on (topic, term); collection
 statistics (N, average length) are scalar subqueries, and document
 frequencies are an aggregate of the postings.
+
+Hits are far more than posts and requests. So requests for the same terms, such as those
+for several pages of one search, are served as one, and all that a post or a term brings
+along is joined to the postings before these meet the requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.highlight import highlight_col
+from ..session import write_new
 from ..sources.lexicon import Lexicon
 from .ranking import spread_ranks
 from .text import index_tokens
 
 K1 = 1.2
 B = 0.75
+#: Hits that one task finds, about.
+TASK_HITS = 1_000_000
 
 
 def post_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -47,13 +56,45 @@ def request_terms(requests: DataFrame, lexicon: Lexicon) -> DataFrame:
     return requests.select("request_id", "topic_id", F.explode(F.array_distinct(toks)).alias("term"))
 
 
-def search_match(terms: DataFrame, index: DataFrame) -> DataFrame:
-    """Posts of the request's topic with a posting for any of its terms."""
-    return (
-        terms.join(index.select("topic_id", "term", "article_id"), ["topic_id", "term"])
-        .select("request_id", "topic_id", "article_id")
-        .distinct()
-    )
+def same_searches(terms: DataFrame) -> DataFrame:
+    """``(request_id, search_id, topic_id, terms)``: requests for the same terms in a topic share the smallest id among them."""
+    asked = terms.groupBy("request_id", "topic_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return asked.select("request_id", F.min("request_id").over(Window.partitionBy("topic_id", "terms")).alias("search_id"), "topic_id", "terms")
+
+
+def search_terms(searches: DataFrame) -> DataFrame:
+    """Request terms of one request for each search."""
+    return searches.where("request_id = search_id").select("request_id", "topic_id", F.explode("terms").alias("term"))
+
+
+def for_each_request(found: DataFrame, searches: DataFrame) -> DataFrame:
+    """What was found for each search, for all requests that share it."""
+    asked = searches.select("request_id", "search_id")
+    return found.withColumnRenamed("request_id", "search_id").join(asked, "search_id").select(found.columns)
+
+
+def _hits(terms: DataFrame, index: DataFrame, *columns: Column | str) -> DataFrame:
+    """Request terms with their postings; ``columns`` of these and ``df``, the term's posts in all topics.
+
+    A frequent term that many requests ask for has more hits than a task can hold, though few postings. So
+    the hits are counted first, and such a term's postings are dealt to several tasks.
+    """
+    posts = index.groupBy("topic_id", "term").agg(F.count("*").alias("posts"))
+    asked = terms.groupBy("topic_id", "term").agg(F.count("*").alias("asked"))
+    df = posts.groupBy("term").agg(F.sum("posts").alias("df"))
+    counted = asked.join(posts, ["topic_id", "term"]).join(df, "term").withColumn("hits", F.col("asked") * F.col("posts"))
+    parts = F.ceil(F.col("hits") / TASK_HITS).cast("int").alias("parts")
+    wanted = write_new(counted.select("topic_id", "term", "df", "hits", parts), "wanted_terms")
+    tasks = max(terms.sparkSession.sparkContext.defaultParallelism, math.ceil((wanted.agg(F.sum("hits")).first()[0] or 0) / TASK_HITS))
+    keys = ["topic_id", "term", "part"]
+    spread = terms.join(wanted.select("topic_id", "term", "parts"), ["topic_id", "term"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    found = index.join(wanted, ["topic_id", "term"]).select("topic_id", "term", F.pmod(F.xxhash64("article_id"), "parts").cast("int").alias("part"), "article_id", *columns)
+    return spread.select("request_id", *keys).repartition(tasks, *keys).join(found.repartition(tasks, *keys), keys)
+
+
+def search_match(terms: DataFrame, index: DataFrame, *more: str) -> DataFrame:
+    """Posts of the request's topic with a posting for any of its terms; ``more`` names columns of a post that ``index`` has."""
+    return _hits(terms, index, *more).select("request_id", "topic_id", "article_id", *more).distinct()
 
 
 def search_count(requests: DataFrame, matches: DataFrame) -> DataFrame:
@@ -67,16 +108,11 @@ def bm25_scores(terms: DataFrame, index: DataFrame, lengths: DataFrame) -> DataF
     """BM25 score of every (request, matching post), summed over the request's distinct terms."""
     n_docs = lengths.agg(F.count(F.lit(1)).cast("double")).scalar()
     avgdl = lengths.agg(F.avg("dl")).scalar()
-    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    hits = (
-        terms.join(index, ["topic_id", "term"])
-        .join(df, "term")
-        .join(lengths, ["topic_id", "article_id"])
-    )
-    idf = F.log(1.0 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf").cast("double")
+    idf = F.log(1.0 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = tf + K1 * (1.0 - B + B * F.col("dl") / avgdl)
-    return hits.groupBy("request_id", "article_id").agg(F.sum(idf * tf * (K1 + 1.0) / norm).alias("score"))
+    hits = _hits(terms, index.join(lengths, ["topic_id", "article_id"]), (idf * tf * (K1 + 1.0) / norm).alias("weight"))
+    return hits.groupBy("request_id", "article_id").agg(F.sum("weight").alias("score"))
 
 
 def search_rank(scores: DataFrame) -> DataFrame:
@@ -99,9 +135,10 @@ def page_rank(scores: DataFrame, requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") <= int(deepest)).select("request_id", "article_id", "score", "rank")
 
 
-def search_by_likes(matches: DataFrame, posts: DataFrame) -> DataFrame:
+def search_by_likes(terms: DataFrame, index: DataFrame, posts: DataFrame) -> DataFrame:
     """Matches ordered by likes (nulls last), then post id."""
-    liked = matches.join(posts.select("topic_id", "article_id", "attitudes_count"), ["topic_id", "article_id"], "left")
+    likes = posts.select("topic_id", "article_id", "attitudes_count")
+    liked = search_match(terms, index.join(likes, ["topic_id", "article_id"], "left"), "attitudes_count")
     return spread_ranks(liked, "request_id", [F.desc_nulls_last("attitudes_count"), F.asc("article_id")]).select(
         "request_id", "article_id", "attitudes_count", "rank")
 

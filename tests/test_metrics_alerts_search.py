@@ -125,6 +125,23 @@ def test_bm25_example_and_highlight(spark):
     assert frag[(1, "a1")] == "bus <mark>driver</mark> late"
 
 
+def test_hits_of_a_frequent_term_are_found_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "TASK_HITS", 100)
+    terms = spark.range(40).select(F.col("id").alias("request_id"), F.lit(1).cast("long").alias("topic_id"), F.lit("bus").alias("term"))
+    index = spark.range(50).select(F.lit(1).cast("long").alias("topic_id"), F.col("id").cast("string").alias("article_id"), F.lit("bus").alias("term"), F.lit(1).cast("long").alias("tf"))
+    found = search._hits(terms, index, "tf").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(x["count"] for x in found) == 2000 and max(x["count"] for x in found) <= 1000
+    assert search.search_match(terms, index).count() == 2000
+
+
+def test_requests_for_the_same_terms_are_served_as_one(spark):
+    requests = spark.createDataFrame([(3, 1, "driver bus"), (4, 1, "Bus driver bus"), (5, 2, "bus driver"), (6, 1, "bus"), (7, 1, " ")], "request_id long, topic_id long, query string")
+    searches = search.same_searches(search.request_terms(requests, LEX))
+    assert {(x.request_id, x.search_id) for x in searches.collect()} == {(3, 3), (4, 3), (5, 5), (6, 6)}
+    found = spark.createDataFrame([(3, "a1"), (6, "a2")], "request_id long, article_id string")
+    assert {tuple(x) for x in search.for_each_request(found, searches).collect()} == {(3, "a1"), (4, "a1"), (6, "a2")}
+
+
 def test_fragment_merges_touching_spans_and_bounds_length():
     from moodscope.functions.highlight import fragment
 
