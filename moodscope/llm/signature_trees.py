@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,21 @@ def _repeats(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _digest(found: np.ndarray) -> bytes:
+    return hashlib.md5(found.tobytes(), usedforsecurity=False).digest()
+
+
+def _digests(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size and digest of each text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _sets(batch, width)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_digest(x) for x in sets], pa.binary())], ["id", "n", "digest"])
+
+    return run
+
+
 def _signatures(width: int, percent: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Size, digest, rarest n-grams, bitmap and path of each text's set."""
 
@@ -74,7 +89,7 @@ def _signatures(width: int, percent: int, common: np.ndarray) -> Callable[[Itera
                 bits = np.zeros(64 * BITMAP_WORDS, bool)
                 bits[(found >> np.uint64(20)) % np.uint64(len(bits))] = True
                 sizes.append(len(found))
-                digests.append(hashlib.md5(found.tobytes(), usedforsecurity=False).digest())
+                digests.append(_digest(found))
                 rarest.append(found[order])
                 bitmaps.append(np.packbits(bits, bitorder="little").view(np.uint64))
                 paths.append(int(found[0] >> np.uint64(1)) if len(found) else 0)
@@ -99,13 +114,28 @@ def _planted(shared: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _full_sets(width: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The whole sets of the rows whose ``key`` may be wanted."""
+def _wanted_texts(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows whose ``key`` may be wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            some = batch.filter(pa.array(may_hold(wanted, batch.column("key").to_numpy().view(np.uint64))))
-            yield pa.RecordBatch.from_arrays([some.column("id"), _lists(_sets(some, width))], ["id", "grams"])
+            yield batch.filter(pa.array(may_hold(wanted, batch.column("key").to_numpy().view(np.uint64)))).select(["id", "text"])
+
+    return run
+
+
+def _similar(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs whose texts ``of_a`` and ``of_b`` have sets that reach the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full_set = lru_cache(maxsize=64)(lambda text: shingle_set(text, width))  # a hub's text comes many times in a row
+        for batch in batches:
+            linked = []
+            for a, b in zip(batch.column("of_a"), batch.column("of_b")):
+                x, y = full_set(a.as_buffer().to_pybytes()), full_set(b.as_buffer().to_pybytes())
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append((100 + percent) * shared >= percent * (len(x) + len(y)))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
@@ -173,7 +203,7 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slots = source.select("text").mapInArrow(_repeats(width), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     common = np.zeros(COUNTERS, np.int64)
     common[slots["slot"].to_numpy(np.int64)] = slots["n"]
-    signed = materialize(source.mapInArrow(_signatures(width, percent, common), f"id {kind}, n long, digest binary, rarest array<long>, bitmap array<long>, path long"), "set-signatures")
+    signed = source.mapInArrow(_signatures(width, percent, common), f"id {kind}, n long, digest binary, rarest array<long>, bitmap array<long>, path long")
 
     usable = signed.where("n > 0 AND id IS NOT NULL")
     classes = materialize(usable.groupBy("digest").agg(F.min_by(F.struct("id", "n", "rarest", "bitmap", "path"), "id").alias("one")).select("digest", "one.*"), "sets")
@@ -202,18 +232,21 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     final = (classes.select("digest", "id").join(linked, F.col("id") == linked.node, "left").select("digest", F.coalesce("component", "id").alias("first"))
              .join(again, F.col("first") == again.node, "left").select("digest", F.coalesce("component", "first").alias("component")))
-    return (signed.join(final, "digest", "left")
+    # Cutting the texts once more takes less room than keeping the signatures of all copies until here.
+    return (source.mapInArrow(_digests(width), f"id {kind}, n long, digest binary").join(final, "digest", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))).alias("component")))
 
 
 def _confirmed(pairs: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity; only texts in pairs are cut into n-grams again."""
+    """The pairs ``(a, b)`` whose full sets reach the similarity.
+
+    Texts are moved to their pairs and cut into n-grams there: they take less than half the room of their sets.
+    """
     wanted = bit_table(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")), "key")
     kind = source.schema["id"].dataType.simpleString()
-    grams = materialize(source.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(_full_sets(width, wanted), f"id {kind}, grams array<long>"), "full-sets")
-    both = pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("of_a")), "a").join(grams.select(F.col("id").alias("b"), F.col("grams").alias("of_b")), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    texts = materialize(source.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(_wanted_texts(wanted), f"id {kind}, text string"), "texts-in-pairs").where("text IS NOT NULL")
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("of_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("of_b")), "b")
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(width, percent), f"a {kind}, b {kind}")
 
 
 def joined_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodscope.llm import collocations, hard_negatives, signature_trees
+from moodscope.session import shared_dir
 
 TEXTS = "doc_id long, text string, lang string, n long, phrase string, id string, component string"
 
@@ -123,6 +125,21 @@ def test_ngram_join_equals_brute_force(spark, percent, width):
     assert sorted(map(tuple, found.collect())) == linked(texts, percent, width)
 
 
+def test_ngram_join_writes_little_beside_its_texts(spark):
+    """Pairs are compared by their texts; sets of hashes would take more room than these."""
+    rng = random.Random(4)
+    texts = []
+    for _ in range(60):
+        words = [f"{rng.randrange(1000)}" for _ in range(4000)]
+        texts += [" ".join(words), " ".join([*words[:-1], "end"])]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    written = lambda: sum(x.stat().st_size for x in folder.rglob("*.parquet") if x.is_file())
+    before = written()
+    found = signature_trees.ngram_join(documents(spark, [(x, "en") for x in texts]), percent=95).collect()
+    assert [x.component for x in sorted(found)] == [k - k % 2 for k in range(120)]
+    assert written() - before < 1.5 * sum(map(len, texts))
+
+
 def test_walk_finds_links_without_stars(spark):
     """Trees alone, each set still apart: every linked pair that shares a rare n-gram comes back."""
     rng = random.Random(2)
