@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,13 @@ def rescore_archive(spark: SparkSession, base: str, out: str | None = None) -> D
     """
     store = Snapshots(spark, common.out_dir(spark, "archive_versions", out))
     lex = common.lexicon_of(spark, base)
+    supplied = common.training_rows(spark, base, lex).persist(StorageLevel.DISK_ONLY)  # for both models and the accuracy
     if not store.versions():
-        first = common.write_table(polarity.scored_archive(spark, base, lex), f"{store.root}/0/archive")
+        fitted = common.fit_corpus_model(spark, base, lex, supplied)
+        first = common.write_table(polarity.scored_archive(spark, base, lex, fitted), f"{store.root}/0/archive")
         store.save("0", hourly=metrics.hourly_polarity(first))
         store.publish("0")
     archive = store.read("archive", store.versions()[0])
-    supplied = common.training_rows(spark, base, lex)
     fitted = model.fit_polarity_model(model.training_set(supplied, model.pseudo_labels(archive)))
     old = archive.withColumn("old_polarity", F.col("polarity")).drop("prediction", "margin", "polarity")
     version = _new_version(spark)
@@ -65,6 +67,7 @@ def rescore_archive(spark: SparkSession, base: str, out: str | None = None) -> D
     store.save(version, hourly=metrics.hourly_polarity(rescored))
     if model.should_publish(model.accuracy_report(model.score(supplied, fitted)).first()["accuracy"]):
         store.publish(version)
+    supplied.unpersist()
     return rescored.groupBy("topic_id", "old_polarity", F.col("polarity").alias("new_polarity")).agg(F.count("*").alias("comments"))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import functions as F
 
 from moodscope.operators import keywords
 from moodscope.plans import archive, common, ingest, polarity
-from moodscope.sources import responses, wire
+from moodscope.sources import responses, tables, wire
 
 
 def rows(df):
@@ -47,6 +48,34 @@ def test_rescoring_keeps_every_comment_and_switches_all_tables_at_once(spark, sf
     assert store.read("hourly").select(F.expr("sum(negative + positive + neutral)")).first()[0] == dated
 
 
+def test_rescoring_prepares_the_training_rows_once(spark, scratch, monkeypatch):
+    lines = ["1\t好看 喜欢", "1\t喜欢 好看 好看", "0\t难看 讨厌", "0\t讨厌 难看 难看", "0\t讨厌 难看 难看", "no label", "1\t好"]
+    posted = datetime(2026, 3, 7, 9, 15)
+    # Sequence, topic, comment, time and text: a comment in two topics, one that came twice with another text, a null text and a null time.
+    told = [(1, 1, "a", posted, "好看好看"), (2, 2, "a", posted, "好看好看"), (3, 1, "b", posted, "好看"), (4, 1, "b", posted, "难看"), (5, 1, "c", posted, None), (6, 2, "d", None, "讨厌")]
+    made = {"word_lists": [("main", x) for x in ("好看", "喜欢", "难看", "讨厌")], "corpus_lines": [*enumerate(lines)],
+            "comment_feed": [(seq, topic, comment, "p", at, 7, "n", 0, 0, said, posted) for seq, topic, comment, at, said in told]}
+    for name, values in made.items():
+        spark.createDataFrame(values, tables.schema_of(name)).write.parquet(f"{scratch}/{name}.parquet")
+    prepared, plain = spark.sparkContext.accumulator(0), common.training_rows
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                prepared.add(batch.num_rows)
+                yield batch
+
+        return (found := plain(*args)).mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(common, "training_rows", counted)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = rows(archive.rescore_archive(spark, scratch, f"{scratch}/versions"))
+    assert found == [(1, 0, 0, 1), (1, 1, 1, 1), (1, 2, 2, 1), (2, 1, 1, 1), (2, 2, 0, 1)]
+    assert prepared.value == 5
+    assert rows(archive.rescore_archive(spark, scratch, f"{scratch}/versions")) == found
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
 def test_a_second_crawl_round_adds_nothing(spark, sf0001, scratch):
     fetches, registered = common.table(spark, sf0001, "api_responses"), common.table(spark, sf0001, "url_topics")
     known = registered.join(fetches.select("url"), "url", "left_semi")  # so that requests still to fetch are missing from the map
