topic_backfill: find missing comments by their ids, so that whole records are shuffled once

Symptom: filing 0.07 GB of posts and comments shuffled 253 MB, nearly four times what was read.
Evidence: whole comment records were shuffled to remove repeats and again to leave out those that the topic has. The returned counts then repeated these steps from the feed. The search for keywords shuffled whole posts, though it needs only their texts.
Fix: which comments a topic lacks is decided on ids alone and stored; the records are joined to that list by the key that they are already grouped by, and the counts come from it. The search gets ids and texts of posts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 450 s, shuffle 2.83 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 309 -> 309 MB; at 6 GB of input CPU 2706 -> 2156 s, shuffle 24.72 -> 12.72 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 6.42 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 571 -> 445 MB; with hot keys, at 1 GB of input CPU 555 -> 515 s, shuffle 2.66 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.01 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 309 -> 309 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dedup, keywords, metrics, model, text
-from ..session import run_dir
+from ..session import run_dir, write_new
 from ..sources.tables import read_if_present
 from . import audience, common, ingest, polarity
 
@@ -82,14 +82,19 @@ def topic_backfill(spark: SparkSession, base: str, out: str | None = None) -> Da
     feed, comments = common.table(spark, base, "post_feed"), common.table(spark, base, "comment_feed")
     wanted = audience.list_topics(spark, base).select("topic_id", F.explode("keywords").alias("keyword"))
     latest = dedup.last_per_key(feed, ["article_id"], [x for x in dedup.POST_COLUMNS if x != "topic_id"])
-    found = keywords.mentions(latest.select("article_id", "text"), wanted, "article_id").join(wanted, "keyword").select("topic_id", "article_id").distinct()
+    texts = dedup.last_per_key(feed, ["article_id"], ["article_id", "text"])
+    found = keywords.mentions(texts, wanted, "article_id").join(wanted, "keyword").select("topic_id", "article_id").distinct()
     matched = common.write_table(found.join(feed.select("topic_id", "article_id"), ["topic_id", "article_id"], "left_anti"), f"{common.out_dir(spark, 'topic_matches', None)}/posts")
 
+    # Which comments are missing is decided on their ids alone; whole records move only once, to be filed.
+    ids = matched.join(comments.select("article_id", "comment_id").distinct(), "article_id")
+    missing = write_new(ids.join(comments.select("topic_id", "comment_id"), ["topic_id", "comment_id"], "left_anti"), "missing_comments")
     once = dedup.first_per_key(comments, ["article_id", "comment_id"], [x for x in dedup.COMMENT_COLUMNS if x != "topic_id"])
-    theirs = matched.join(once, "article_id").join(comments.select("topic_id", "comment_id"), ["topic_id", "comment_id"], "left_anti")
+    nameless = matched.join(once.where("comment_id IS NULL"), "article_id")  # no join finds a null id
+    theirs = missing.join(once, ["article_id", "comment_id"]).unionByName(nameless)
     _file(spark, matched.join(latest, "article_id").select(*dedup.POST_COLUMNS), f"{path}/posts", dedup.POST_KEY)
     _file(spark, theirs.select(*dedup.COMMENT_COLUMNS), f"{path}/comments", [*dedup.COMMENT_KEY, "article_id"])
-    counts = theirs.groupBy("topic_id", "article_id").agg(F.count("*").alias("comments"))
+    counts = missing.groupBy("topic_id", "article_id").agg(F.count("*").alias("comments"))
     return matched.join(counts, ["topic_id", "article_id"], "left").select("topic_id", "article_id", F.coalesce("comments", F.lit(0)).cast("long").alias("comments"))
 
 

@@ -35,6 +35,22 @@ def test_backfill_equals_substring_search_and_files_nothing_twice(spark, sf0001,
     assert [spark.read.parquet(f"{scratch}/filed/{x}").count() for x in ("posts", "comments")] == filed
 
 
+def test_backfill_files_whole_comments_and_counts_what_it_filed(spark, scratch):
+    posted = datetime(2026, 3, 7, 9, 15)
+    # Sequence, topic, post, comment and text: one that came twice, one that both topics have, one without an id, one of a post that nobody looks for.
+    told = [(1, 1, "p", "a", "first"), (2, 1, "p", "a", "second"), (3, 1, "p", "b", "x"), (4, 2, "p", "b", "x"), (5, 1, "p", None, "y"), (5, 1, "p", None, "y"), (6, 1, "q", "c", "z"), (7, 3, "r", "a", None)]
+    made = {"topics": [(1, "one", "other", None), (2, "two", "metro  METRO", None), (3, "three", None, None)],
+            "post_feed": [(seq, 1, post, 7, 0, "", 0, 0, text, "", 0, posted) for seq, post, text in [(1, "p", "old"), (2, "p", "a Metro line"), (3, "q", None), (4, "r", "metro")]],
+            "comment_feed": [(seq, topic, comment, post, posted, 7, "n", 0, 0, text, posted) for seq, topic, post, comment, text in told]}
+    for name, values in made.items():
+        spark.createDataFrame(values, tables.schema_of(name)).write.parquet(f"{scratch}/{name}.parquet")
+    found = archive.topic_backfill(spark, scratch, f"{scratch}/filed")
+    assert rows(found) == [(2, "p", 2), (2, "r", 1)]
+    filed = spark.read.parquet(f"{scratch}/filed/comments").select("topic_id", "article_id", "comment_id", "seq", "text")
+    assert rows(filed) == [(2, "p", "a", 1, "first"), (2, "p", None, 5, "y"), (2, "r", "a", 7, None)]
+    assert not [x for x in found.inputFiles() if "comment_feed" in x]
+
+
 def test_rescoring_keeps_every_comment_and_switches_all_tables_at_once(spark, sf0001, scratch):
     first = rows(archive.rescore_archive(spark, sf0001, scratch))
     before = polarity.scored_archive(spark, sf0001).groupBy("topic_id", "polarity").count()
