@@ -31,8 +31,10 @@ from .tables import materialize, read
 
 #: 64-bit words of a bitmap.
 BITMAP_WORDS = 16
-#: Counters that tell common n-grams from rare ones; so many rows reach the driver at most.
-COUNTERS = 1 << 18
+#: An n-gram's last bits name its counter, which tells common n-grams from rare ones.
+COUNTER_BITS = 18
+#: So many rows reach the driver at most.
+COUNTERS = 1 << COUNTER_BITS
 #: Sets of fewer n-grams have so few rare ones that a single one in common counts.
 SHORT = 40
 #: Bits of a set's path from the top: those that name its node on each level.
@@ -98,6 +100,11 @@ def _signatures(width: int, percent: int, common: np.ndarray) -> Callable[[Itera
     return run
 
 
+def _table_of(shared: DataFrame) -> np.ndarray:
+    """The bit table of n-grams. Rare ones share few counters, so the bits that name a counter would hardly tell them apart and are left out."""
+    return bit_table(shared.select(F.shiftrightunsigned("token", COUNTER_BITS).alias("rest")), "rest")
+
+
 def _planted(shared: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each of a set's rarest n-grams that other sets may have among theirs."""
 
@@ -107,7 +114,7 @@ def _planted(shared: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             sizes, tokens = np.diff(rarest.offsets.to_numpy()), rarest.flatten().to_numpy()
             rows = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = np.flatnonzero(may_hold(shared, tokens.view(np.uint64)))
+            kept = np.flatnonzero(may_hold(shared, tokens.view(np.uint64) >> np.uint64(COUNTER_BITS)))
             at = pa.array(rows[kept])
             yield pa.RecordBatch.from_arrays([pa.array(tokens[kept]), batch.column("id").take(at), batch.column("n").take(at), pa.array(place[kept], pa.int32())], ["token", "id", "n", "place"])
 
@@ -208,7 +215,7 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     usable = signed.where("n > 0 AND id IS NOT NULL")
     classes = materialize(usable.groupBy("digest").agg(F.min_by(F.struct("id", "n", "rarest", "bitmap", "path"), "id").alias("one")).select("digest", "one.*"), "sets")
     shared = materialize(classes.select(F.explode("rarest").alias("token")).groupBy("token").agg(F.count("*").alias("members")).where("members > 1"), "shared-ngrams")
-    planted = classes.select("id", "n", "rarest").mapInArrow(_planted(bit_table(shared, "token")), f"token long, id {kind}, n long, place int")
+    planted = classes.select("id", "n", "rarest").mapInArrow(_planted(_table_of(shared)), f"token long, id {kind}, n long, place int")
     trees = materialize(planted.join(shared, "token"), "trees")
 
     near_in_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +156,12 @@ def test_walk_finds_links_without_stars(spark):
     wanted = {frozenset((a, b)) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 100 * len(x & y) >= 80 * len(x | y)}
     every = len(sets) * (len(sets) - 1) // 2
     assert wanted and wanted <= found and len(found) < every
+
+
+def test_rare_ngrams_of_one_counter_are_told_apart(spark):
+    counter, shared = 5, range(0, 400, 2)
+    token = lambda k: (k * 0x9E3779B97F4A7C15 % 2**45 << signature_trees.COUNTER_BITS) + counter
+    table = signature_trees._table_of(spark.createDataFrame([(token(k),) for k in shared], "token long"))
+    texts = pa.RecordBatch.from_pydict({"id": ["a"], "n": [400], "rarest": [[token(k) for k in range(400)]]})
+    (planted,) = signature_trees._planted(table)(iter([texts]))
+    assert set(map(token, shared)) <= set(planted.column("token").to_pylist()) and planted.num_rows < 210
